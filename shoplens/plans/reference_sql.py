@@ -50,16 +50,16 @@ def parse_time(col: str) -> str:
 def decoded_cte(topic: str) -> str:
     """CTEs rec, txt, obj and decoded: one row per record with its payload fields."""
     fields = ",\n       ".join(_field(n, k) for n, k in _FIELDS[topic])
-    return f"""rec AS (SELECT DISTINCT msg_partition, msg_offset, value FROM {_LANDING[topic]}),
-txt AS (SELECT msg_partition, msg_offset,
+    return f"""rec AS (SELECT DISTINCT msg_partition, msg_offset, msg_ts, value FROM {_LANDING[topic]}),
+txt AS (SELECT msg_partition, msg_offset, msg_ts,
                CASE WHEN starts_with(value, chr(65279)) THEN substr(value, 2) ELSE value END AS v
         FROM rec),
-obj AS (SELECT msg_partition, msg_offset, j, j IS NOT NULL AS is_obj FROM (
-        SELECT msg_partition, msg_offset,
+obj AS (SELECT msg_partition, msg_offset, msg_ts, j, j IS NOT NULL AS is_obj FROM (
+        SELECT msg_partition, msg_offset, msg_ts,
                CASE WHEN json_valid(v) THEN CASE WHEN json_type(v) = 'OBJECT' THEN v END END AS j
         FROM txt)),
 decoded AS (
-SELECT msg_partition, msg_offset,
+SELECT msg_partition, msg_offset, msg_ts,
        {fields}
 FROM obj)"""
 
@@ -74,7 +74,7 @@ def processed_cte(topic: str) -> str:
     else:
         sel = (f"error_id, service_name, error_message, severity, "
                f"{parse_time('error_time')} AS error_ts")
-    return decoded_cte(topic) + f",\nprocessed AS (SELECT msg_partition, msg_offset, {sel} FROM decoded)"
+    return decoded_cte(topic) + f",\nprocessed AS (SELECT msg_partition, msg_offset, msg_ts, {sel} FROM decoded)"
 
 
 def _cols(topic: str) -> str:
@@ -102,14 +102,14 @@ CLICKS_PROCESSED_SQL = _processed_sql("clicks")
 ERRORS_PROCESSED_SQL = _processed_sql("errors")
 
 
-def _windows(ts: str, size_s: int, slide_s: int, extra: str) -> str:
-    """Rows of ``processed`` expanded to every sliding window holding them."""
+def _windows(ts: str, size_s: int, slide_s: int, extra: str, source: str = "processed") -> str:
+    """Rows of ``source`` expanded to every sliding window holding them."""
     n = size_s // slide_s
     return f"""expanded AS (
 SELECT make_timestamp((epoch_us({ts}) // {slide_s * 1_000_000} - i) * {slide_s * 1_000_000}) AS window_start,
        make_timestamp((epoch_us({ts}) // {slide_s * 1_000_000} - i) * {slide_s * 1_000_000} + {size_s * 1_000_000}) AS window_end,
        {extra}
-FROM processed, range({n}) AS r(i)
+FROM {source}, range({n}) AS r(i)
 WHERE {ts} IS NOT NULL)"""
 
 
@@ -164,7 +164,7 @@ SELECT '{name}' AS topic, (SELECT n FROM landed) AS landed_rows, count(*) AS rec
        count(*) FILTER (WHERE NOT is_obj) AS not_object,
        count(*) FILTER (WHERE is_obj AND {id_col} IS NULL) AS null_id,
        count(*) FILTER (WHERE is_obj AND {time_col} IS NULL) AS null_time
-FROM processed JOIN obj USING (msg_partition, msg_offset))"""
+FROM processed JOIN obj USING (msg_partition, msg_offset, msg_ts))"""
 
 
 MALFORMED_MESSAGE_REPORT_SQL = " UNION ALL ".join([
@@ -229,3 +229,84 @@ SELECT as_of, as_of - INTERVAL 5 MINUTE AS cutoff,
        CAST(coalesce((SELECT sum(total_revenue) FROM om WHERE window_end > as_of - INTERVAL 5 MINUTE), 0.0) AS DOUBLE) AS current_revenue,
        CAST(coalesce((SELECT sum(error_count) FROM em WHERE window_end > as_of - INTERVAL 5 MINUTE), 0) AS BIGINT) AS current_errors
 FROM grid ORDER BY as_of"""
+
+
+# Broker-time replay: one batch per broker minute; the watermark in force is the
+# greatest event time of earlier batches, cut to milliseconds, minus the delay.
+_REPLAY = {"orders": ("order_ts", 60, 30, 120), "clicks": ("click_ts", 300, 60, 360),
+           "errors": ("error_ts", 60, 30, 120)}
+
+
+def _replay_cte(topic: str) -> str:
+    ts, size, slide, delay = _REPLAY[topic]
+    return f"""{processed_cte(topic)},
+r AS (SELECT *, date_trunc('minute', timezone('UTC', msg_ts)) AS batch_start FROM processed),
+pb AS (SELECT batch_start, max({ts}) AS bmax, count(*) AS input_rows FROM r GROUP BY batch_start),
+wm AS (SELECT batch_start, input_rows,
+              date_trunc('millisecond', max(bmax) OVER (ORDER BY batch_start
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) - INTERVAL {delay} SECOND AS watermark
+       FROM pb),
+rw AS (SELECT r.*, wm.watermark FROM r JOIN wm USING (batch_start)),
+fin AS (SELECT date_trunc('millisecond', max({ts})) - INTERVAL {delay} SECOND AS w
+        FROM processed WHERE {ts} IS NOT NULL)"""
+
+
+def _replay_windows(topic: str, extra: str) -> str:
+    ts, size, slide, _ = _REPLAY[topic]
+    return _windows(ts, size, slide, extra + ", watermark", source="rw").replace(
+        "       " + extra + ", watermark",
+        "       " + extra + ", watermark IS NULL OR window_end > watermark AS counted", 1)
+
+
+ORDER_METRICS_REPLAY_SQL = f"""WITH {_replay_cte('orders')},
+{_replay_windows('orders', 'order_id, order_total')}
+SELECT window_start, window_end,
+       count(order_id) FILTER (WHERE counted) AS orders_count,
+       sum(order_total) FILTER (WHERE counted) AS total_revenue
+FROM expanded GROUP BY window_start, window_end
+HAVING count(*) FILTER (WHERE counted) > 0 AND window_end <= (SELECT w FROM fin)"""
+
+ERROR_METRICS_REPLAY_SQL = f"""WITH {_replay_cte('errors')},
+{_replay_windows('errors', 'error_id, service_name, severity')}
+SELECT window_start, window_end, service_name, severity,
+       count(error_id) FILTER (WHERE counted) AS error_count
+FROM expanded GROUP BY window_start, window_end, service_name, severity
+HAVING count(*) FILTER (WHERE counted) > 0 AND window_end <= (SELECT w FROM fin)"""
+
+ACTIVE_USERS_EXACT_REPLAY_SQL = f"""WITH {_replay_cte('clicks')},
+{_replay_windows('clicks', 'user_id')}
+SELECT window_start, window_end, count(DISTINCT user_id) FILTER (WHERE counted) AS active_users
+FROM expanded GROUP BY window_start, window_end
+HAVING count(*) FILTER (WHERE counted) > 0 AND window_end <= (SELECT w FROM fin)"""
+
+
+def _late_sql(topic: str) -> str:
+    ts = _REPLAY[topic][0]
+    return f"""WITH {_replay_cte(topic)},
+{_replay_windows(topic, 'msg_partition, msg_offset, ' + ts + ', watermark AS wmark')}
+SELECT msg_partition, msg_offset, {ts}, wmark AS watermark, wmark - {ts} AS lag,
+       CAST(count(*) FILTER (WHERE NOT counted) AS INTEGER) AS windows_dropped
+FROM expanded GROUP BY msg_partition, msg_offset, {ts}, wmark
+HAVING count(*) FILTER (WHERE NOT counted) >= 1"""
+
+
+LATE_ORDER_RECORDS_SQL = _late_sql("orders")
+LATE_CLICK_RECORDS_SQL = _late_sql("clicks")
+LATE_ERROR_RECORDS_SQL = _late_sql("errors")
+
+
+def _progress_sql(topic: str) -> str:
+    ts, size, slide, _ = _REPLAY[topic]
+    n = size // slide
+    return f"""(WITH {_replay_cte(topic)},
+{_replay_windows(topic, 'msg_partition, msg_offset, batch_start')},
+late AS (SELECT batch_start, count(*) AS late_rows FROM (
+           SELECT batch_start, msg_partition, msg_offset FROM expanded
+           GROUP BY batch_start, msg_partition, msg_offset
+           HAVING count(*) FILTER (WHERE NOT counted) = {n}) GROUP BY batch_start)
+SELECT '{topic}' AS topic, wm.batch_start, wm.input_rows, wm.watermark,
+       coalesce(late.late_rows, 0) AS late_rows
+FROM wm LEFT JOIN late USING (batch_start))"""
+
+
+REPLAY_PROGRESS_SQL = " UNION ALL ".join(_progress_sql(t) for t in ("orders", "clicks", "errors"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shoplens.plans import dashboard, detail, metrics
+from shoplens.plans import dashboard, detail, metrics, replay
 from shoplens.plans import reference_sql as R
 from tests.compare import assert_same_rows, duck
 
@@ -50,3 +50,31 @@ def test_fatal_alerts_match_reference_without_ids(spark, sf001):
     got = metrics.final_fatal_alerts(spark, sf001).drop("alert_id").collect()
     want = duck(sf001).execute(R.FATAL_ALERTS_SQL).fetchall()
     assert_same_rows(got, want)
+
+
+REPLAY_CASES = [
+    (replay.order_metrics_replay, R.ORDER_METRICS_REPLAY_SQL),
+    (replay.error_metrics_replay, R.ERROR_METRICS_REPLAY_SQL),
+    (replay.late_order_records, R.LATE_ORDER_RECORDS_SQL),
+    (replay.late_click_records, R.LATE_CLICK_RECORDS_SQL),
+    (replay.late_error_records, R.LATE_ERROR_RECORDS_SQL),
+    (replay.replay_progress, R.REPLAY_PROGRESS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", REPLAY_CASES, ids=[c[0].__name__ for c in REPLAY_CASES])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_replay_matches_reference_sql(spark, request, which, job, sql):
+    folder = request.getfixturevalue(which)
+    assert_same_rows(job(spark, folder).collect(), duck(folder).execute(sql).fetchall())
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_replay_active_users_within_bound_of_exact(spark, request, which):
+    folder = request.getfixturevalue(which)
+    got = {r.window_start: r.active_users_approx
+           for r in replay.active_users_replay(spark, folder).collect()}
+    exact = {r[0]: r[2] for r in duck(folder).execute(R.ACTIVE_USERS_EXACT_REPLAY_SQL).fetchall()}
+    assert got.keys() == exact.keys()
+    for k, v in exact.items():
+        assert abs(got[k] - v) <= 0.15 * v, (k, got[k], v)
