@@ -63,9 +63,28 @@ def encoded(spark: SparkSession, folder: str, topic: str) -> DataFrame:
     return ENCODERS[topic](processed(spark, folder, topic))
 
 
-def encode_and_publish(spark: SparkSession, folder: str, topic: str, target: str) -> DataFrame:
-    """Encode the topic's typed rows, write them as text lines to ``target`` and read them back."""
+def encode_and_publish(spark: SparkSession, folder: str, topic: str,
+                       target: str | None = None) -> DataFrame:
+    """Encode the topic's typed rows and write them as text lines to ``target``.
+
+    Without a target the messages go to a new folder under the session's
+    shared folder.  Returns the published messages, read back from there.
+    """
+    from shoplens.session import run_dir
     from shoplens.sources.publish import publish_text
 
+    target = target or f"{run_dir(spark, f'publish-{topic}')}/messages"
     publish_text(encoded(spark, folder, topic), target, mode="errorifexists")
     return spark.read.text(target)
+
+
+def encode_order_messages(spark: SparkSession, folder: str) -> DataFrame:
+    return encode_and_publish(spark, folder, "orders")
+
+
+def encode_click_messages(spark: SparkSession, folder: str) -> DataFrame:
+    return encode_and_publish(spark, folder, "clicks")
+
+
+def encode_error_messages(spark: SparkSession, folder: str) -> DataFrame:
+    return encode_and_publish(spark, folder, "errors")
