@@ -310,3 +310,53 @@ FROM wm LEFT JOIN late USING (batch_start))"""
 
 
 REPLAY_PROGRESS_SQL = " UNION ALL ".join(_progress_sql(t) for t in ("orders", "clicks", "errors"))
+
+LATEST_ORDERS_SQL = f"""WITH {processed_cte('orders')}
+SELECT order_id, user_id, '$' || format('{{:,.2f}}', order_total) AS order_total, status,
+       strftime(order_ts, '%Y-%m-%d %H:%M:%S') AS order_time
+FROM processed
+ORDER BY order_ts DESC NULLS LAST, order_id ASC NULLS LAST, user_id ASC NULLS LAST,
+         processed.order_total ASC NULLS LAST, status ASC NULLS LAST
+LIMIT 10"""
+
+KPI_OVERVIEW_NO_OVERLAP_SQL = f"""WITH om AS ({FINAL_ORDER_METRICS_SQL}),
+em AS ({FINAL_ERROR_METRICS_SQL}),
+au AS ({FINAL_ACTIVE_USERS_EXACT_SQL}),
+minute AS (SELECT 1)
+SELECT {AS_OF} AS as_of, {AS_OF} - INTERVAL 5 MINUTE AS cutoff,
+  CAST(coalesce((SELECT sum(orders_count) FROM om WHERE window_end > {AS_OF} - INTERVAL 5 MINUTE
+       AND epoch_us(window_start) % 60000000 = 0), 0) AS BIGINT) AS current_orders,
+  CAST(coalesce((SELECT sum(total_revenue) FROM om WHERE window_end > {AS_OF} - INTERVAL 5 MINUTE
+       AND epoch_us(window_start) % 60000000 = 0), 0.0) AS DOUBLE) AS current_revenue,
+  CAST(coalesce((SELECT sum(error_count) FROM em WHERE window_end > {AS_OF} - INTERVAL 5 MINUTE
+       AND epoch_us(window_start) % 60000000 = 0), 0) AS BIGINT) AS current_errors,
+  CAST(coalesce((SELECT max_by(active_users, window_end) FROM au), 0) AS BIGINT) AS active_users,
+  (SELECT max(window_end) FROM om) AS order_latest_ts,
+  (SELECT max(window_end) FROM em) AS error_latest_ts"""
+
+STORED_TABLE_SIZES_SQL = f"""WITH op AS ({ORDERS_PROCESSED_SQL}), cp AS ({CLICKS_PROCESSED_SQL}),
+ep AS ({ERRORS_PROCESSED_SQL}), om AS ({FINAL_ORDER_METRICS_SQL}),
+au AS ({FINAL_ACTIVE_USERS_EXACT_SQL}), em AS ({FINAL_ERROR_METRICS_SQL}), al AS ({FATAL_ALERTS_SQL})
+SELECT 'orders_processed' AS table_name, (SELECT count(*) FROM op) AS row_count
+UNION ALL SELECT 'clicks_processed', (SELECT count(*) FROM cp)
+UNION ALL SELECT 'errors_processed', (SELECT count(*) FROM ep)
+UNION ALL SELECT 'orders_revenue_per_minute', (SELECT count(*) FROM om)
+UNION ALL SELECT 'active_users_per_window', (SELECT count(*) FROM au)
+UNION ALL SELECT 'errors_per_minute', (SELECT count(*) FROM em)
+UNION ALL SELECT 'alerts', (SELECT count(*) FROM al)"""
+
+ERROR_RATE_SQL = f"""WITH o AS ({ORDERS_PROCESSED_SQL}), c AS ({CLICKS_PROCESSED_SQL}),
+e AS ({ERRORS_PROCESSED_SQL}),
+processed AS (SELECT order_ts AS ts, 'o' AS kind, NULL AS severity FROM o
+              UNION ALL SELECT click_ts, 'c', NULL FROM c
+              UNION ALL SELECT error_ts, 'e', severity FROM e),
+{_windows('ts', 60, 30, 'kind, severity')}
+SELECT window_start, window_end,
+       count(*) FILTER (WHERE kind = 'o') AS orders,
+       count(*) FILTER (WHERE kind = 'c') AS clicks,
+       count(*) FILTER (WHERE kind = 'e') AS errors,
+       count(*) FILTER (WHERE kind = 'e' AND severity = 'FATAL') AS fatal_errors,
+       CASE WHEN count(*) FILTER (WHERE kind IN ('o', 'c')) > 0
+            THEN count(*) FILTER (WHERE kind = 'e') / count(*) FILTER (WHERE kind IN ('o', 'c')) END
+         AS error_rate
+FROM expanded GROUP BY window_start, window_end"""
