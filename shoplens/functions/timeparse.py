@@ -22,19 +22,17 @@ def parse_event_time(text: Column | str) -> Column:
     Text without an offset is UTC and a date alone is midnight UTC, whatever
     the session time zone.  Anything outside the grammar above (empty text,
     'N/A', epoch digits, seven fraction digits, impossible dates) gives NULL
-    instead of failing the query the way an ANSI cast would.
+    instead of failing the query the way an ANSI cast would.  One regular
+    expression match guards the text; the zone is then made explicit with
+    plain string functions, which keeps the expression cheap per row.
     """
     text = _col(text)
-    date = F.regexp_extract(text, ISO_EVENT_TIME, 1)
-    clock = F.regexp_extract(text, ISO_EVENT_TIME, 2)
-    zone = F.regexp_extract(text, ISO_EVENT_TIME, 3)
-    canonical = F.concat(
-        date,
-        F.lit("T"),
-        F.when(clock == "", F.lit("00:00:00")).otherwise(clock),
-        F.when(zone == "", F.lit("Z")).otherwise(zone),
-    )
-    return F.when(date != "", canonical.try_cast("timestamp"))
+    n = F.length(text)
+    zoned = text.endswith("Z") | ((n > 10) & F.substring(text, -6, 1).isin("+", "-"))
+    explicit = (F.when(n == 10, F.concat(text, F.lit("T00:00:00Z")))
+                .when(zoned, text)
+                .otherwise(F.concat(text, F.lit("Z"))))
+    return F.when(text.rlike(ISO_EVENT_TIME), explicit.try_cast("timestamp"))
 
 
 def cut_to_millis(ts: Column | str) -> Column:

@@ -12,8 +12,8 @@ from shoplens.operators.decode import decode_events
 from shoplens.operators.encode import ENCODERS
 from shoplens.operators.process import PROCESSORS
 from shoplens.operators.quality import malformed_report
-from shoplens.schemas import TOPICS
-from shoplens.sources.landing import read_landing, records
+from shoplens.schemas import RECORD_KEY, TOPICS
+from shoplens.sources.landing import read_landing, records, typed_records
 
 
 def decoded(spark: SparkSession, folder: str, topic: str) -> DataFrame:
@@ -22,9 +22,18 @@ def decoded(spark: SparkSession, folder: str, topic: str) -> DataFrame:
     return records(decode_events(read_landing(spark, folder, topic), t))
 
 
-def processed(spark: SparkSession, folder: str, topic: str) -> DataFrame:
-    """One typed detail row per record (repeat landings once, retries again)."""
-    return PROCESSORS[topic](decoded(spark, folder, topic))
+def processed(spark: SparkSession, folder: str, topic: str,
+              keep: tuple[str, ...] = ()) -> DataFrame:
+    """One typed detail row per record (repeat landings once, retries again).
+
+    ``keep`` names landing columns to carry along (e.g. the record key).
+    Rows are typed before the de-duplication, so the payload is parsed once.
+    """
+    t = TOPICS[topic]
+    carried = tuple(dict.fromkeys([*RECORD_KEY, *keep]))
+    rows = decode_events(read_landing(spark, folder, topic), t, keep=carried)
+    typed = typed_records(PROCESSORS[topic](rows, keep=carried), t.ts_col)
+    return typed.select(*keep, *[c for c in typed.columns if c not in carried])
 
 
 def decode_order_messages(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,10 +28,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.timeparse import cut_to_millis
-from shoplens.operators.decode import decode_events
-from shoplens.operators.process import PROCESSORS
+from shoplens.plans.detail import processed
 from shoplens.schemas import RECORD_KEY, TOPICS
-from shoplens.sources.landing import read_landing, records
 
 US = 1_000_000
 
@@ -68,9 +66,8 @@ def replay_records(spark: SparkSession, folder: str, topic: str) -> DataFrame:
     (NULL while no earlier batch held an event time).
     """
     t, spec = TOPICS[topic], SPECS[topic]
-    keep = (*RECORD_KEY, "msg_ts")
-    recs = records(decode_events(read_landing(spark, folder, topic), t, keep=keep))
-    typed = PROCESSORS[topic](recs, keep=keep).withColumn("batch_start", broker_minute())
+    typed = processed(spark, folder, topic, keep=(*RECORD_KEY, "msg_ts"))
+    typed = typed.withColumn("batch_start", broker_minute())
     per_batch = typed.groupBy("batch_start").agg(
         F.max(t.ts_col).alias("batch_max"), F.count(F.lit(1)).alias("input_rows"))
     earlier = Window.orderBy("batch_start").rowsBetween(Window.unboundedPreceding, -1)

@@ -9,6 +9,7 @@ rows; (msg_partition, msg_offset) names a record.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.schemas import LANDING, RECORD_KEY
 
@@ -25,8 +26,24 @@ def landing_path(folder: str, topic: str) -> str:
 
 
 def read_landing(spark: SparkSession, folder: str, topic: str) -> DataFrame:
-    """Batch read of one topic's landing."""
-    return spark.read.parquet(landing_path(folder, topic))
+    """Batch read of one topic's landing, spread over the cluster if the files are few.
+
+    A landing made of many files is read by many tasks, and decoding runs
+    where the data is read, so only decoded fields reach a shuffle.  A
+    landing of a few large row groups would be decoded by a few tasks; it is
+    hash-partitioned by record key first, which also places all copies of a
+    record in one partition, so the later de-duplication needs no shuffle.
+    """
+    df = spark.read.parquet(landing_path(folder, topic))
+    return spread_by_record(df)
+
+
+def spread_by_record(df: DataFrame) -> DataFrame:
+    """Hash-partition by record key when the input has fewer partitions than cores."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism, *RECORD_KEY)
 
 
 def read_landing_stream(spark: SparkSession, folder: str, topic: str,
@@ -59,6 +76,23 @@ def records(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def typed_records(df: DataFrame, ts_col: str) -> DataFrame:
+    """:func:`records` for typed rows whose event time is ``ts_col``.
+
+    The event time travels through the de-duplication as an aggregate value
+    (the greatest of identical copies) rather than as a grouping key.
+    Filters on it, such as the NULL-time filter of event-time windows, then
+    stay above the de-duplication: they run once per record, after the
+    record shuffle, instead of being pushed down to the scan where they would
+    parse every payload a second time before the shuffle.
+    """
+    missing = [c for c in RECORD_KEY if c not in df.columns]
+    if missing:
+        raise ValueError(f"typed_records() needs the record key columns, missing {missing}")
+    keys = [c for c in df.columns if c != ts_col]
+    return df.groupBy(*keys).agg(F.max(ts_col).alias(ts_col)).select(*df.columns)
+
+
 def record_stream(df: DataFrame, delay: str = "1 hour") -> DataFrame:
     """Streaming form of :func:`records`, with state bounded by broker time.
 
