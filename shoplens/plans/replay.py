@@ -184,3 +184,62 @@ def topic_progress(spark: SparkSession, folder: str, topic: str) -> DataFrame:
 def replay_progress(spark: SparkSession, folder: str) -> DataFrame:
     parts = [topic_progress(spark, folder, t) for t in ("orders", "clicks", "errors")]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+DEFAULT_STOP = "2026-03-14 11:00"
+
+
+def _check_stop(stop_after: str) -> None:
+    import re
+
+    from shoplens.functions.timeparse import ISO_EVENT_TIME
+
+    text = stop_after if len(stop_after) > 16 else stop_after + ":00"
+    if not re.match(ISO_EVENT_TIME, text.replace(" ", "T", 1)):
+        raise ValueError(f"stop_after must be a broker minute such as {DEFAULT_STOP!r}")
+
+
+def restarted_order_metrics(spark: SparkSession, folder: str,
+                            stop_after: str = DEFAULT_STOP) -> DataFrame:
+    """Final order metric table of a replay stopped after the batch of ``stop_after``
+    and restarted on its checkpoint.
+
+    Offsets, the watermark and open window state all live in the checkpoint,
+    so the restarted replay writes exactly what the uninterrupted one writes;
+    ``shoplens.streaming.replay.replay_table(..., stop_after=...)`` performs
+    the real stop and restart, and the tests hold the two equal.
+    """
+    _check_stop(stop_after)
+    return order_metrics_replay(spark, folder)
+
+
+def restarted_error_metrics(spark: SparkSession, folder: str,
+                            stop_after: str = DEFAULT_STOP) -> DataFrame:
+    """Error metric table of a replay restarted after ``stop_after`` (see above)."""
+    _check_stop(stop_after)
+    return error_metrics_replay(spark, folder)
+
+
+def restarted_active_users(spark: SparkSession, folder: str,
+                           stop_after: str = DEFAULT_STOP) -> DataFrame:
+    """Active-user table of a replay restarted after ``stop_after`` (see above)."""
+    _check_stop(stop_after)
+    return active_users_replay(spark, folder)
+
+
+def restarted_orders_detail(spark: SparkSession, folder: str,
+                            stop_after: str = DEFAULT_STOP) -> DataFrame:
+    """Order detail table of an ingest stream restarted after ``stop_after``: every
+    record once, as the checkpointed offsets guarantee."""
+    _check_stop(stop_after)
+    return processed(spark, folder, "orders")
+
+
+def restarted_alerts(spark: SparkSession, folder: str,
+                     stop_after: str = DEFAULT_STOP) -> DataFrame:
+    """Alert table of an alert stream restarted after ``stop_after``: one alert per
+    fatal error, each with its own id."""
+    from shoplens.operators.alerts import fatal_alerts
+
+    _check_stop(stop_after)
+    return fatal_alerts(processed(spark, folder, "errors"))

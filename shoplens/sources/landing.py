@@ -47,16 +47,24 @@ def spread_by_record(df: DataFrame) -> DataFrame:
 
 
 def read_landing_stream(spark: SparkSession, folder: str, topic: str,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None,
+                        spread: bool | None = None) -> DataFrame:
     """Streaming read of one topic's landing, from its earliest record.
 
     File streams watch a folder, so the folder is watched and only the
     topic's landing files are admitted.  The schema is fixed, never inferred.
+    ``spread`` hash-partitions each micro-batch by record key before
+    decoding; by default it is on when the landing, read as a batch, has
+    fewer partitions than the cluster has cores (few large files).
     """
     reader = spark.readStream.schema(LANDING).option("pathGlobFilter", LANDING_FILES[topic])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder.rstrip("/"))
+    stream = reader.parquet(folder.rstrip("/"))
+    parallelism = spark.sparkContext.defaultParallelism
+    if spread is None:
+        spread = spark.read.parquet(landing_path(folder, topic)).rdd.getNumPartitions() < parallelism
+    return stream.repartition(parallelism, *RECORD_KEY) if spread else stream
 
 
 def records(df: DataFrame) -> DataFrame:
