@@ -144,16 +144,17 @@ def kpi_history(spark: SparkSession, folder: str, start: str = "2026-03-14 08:00
                         start, end, step_seconds)
 
 
-def dashboard_refresh(spark: SparkSession, folder: str, as_of=S.DEFAULT_AS_OF) -> DataFrame:
-    """One dashboard pass: every panel's rows, as (panel, position, content JSON).
+def dashboard_pass(tables: dict[str, DataFrame], as_of=S.DEFAULT_AS_OF) -> DataFrame:
+    """One dashboard pass over the stored tables: every panel's rows, as
+    (panel, position, content JSON).
 
     Panels: overview (all KPI tiles and freshness texts), trend, recent
     alerts, latest orders and latest errors, all for the same ``as_of``.
+    ``tables`` maps the stored table names to DataFrames, e.g. from
+    :func:`final_tables` or from ``spark.read.table``.
     """
-    om = M.final_order_metrics(spark, folder)
-    em = M.final_error_metrics(spark, folder)
-    users = M.final_active_users(spark, folder)
-    ov = S.overview(om, users, em, as_of).select(
+    om = tables["orders_revenue_per_minute"]
+    ov = S.overview(om, tables["active_users_per_window"], tables["errors_per_minute"], as_of).select(
         "*",
         S.text_or_na(S.utc_text("order_latest_ts")).alias("order_latest_text"),
         S.text_or_na(S.utc_text("error_latest_ts")).alias("error_latest_text"),
@@ -162,9 +163,9 @@ def dashboard_refresh(spark: SparkSession, folder: str, as_of=S.DEFAULT_AS_OF) -
     panels = {
         "overview": (ov, None),
         "order_trend": (S.order_trend(om, as_of), F.col("window_start").asc()),
-        "recent_alerts": (S.recent_alerts(M.final_fatal_alerts(spark, folder), as_of), None),
-        "latest_orders": (S.latest_orders(processed(spark, folder, "orders")), None),
-        "latest_errors": (S.latest_errors(processed(spark, folder, "errors")), None),
+        "recent_alerts": (S.recent_alerts(tables["alerts"], as_of), None),
+        "latest_orders": (S.latest_orders(tables["orders_processed"]), None),
+        "latest_errors": (S.latest_errors(tables["errors_processed"]), None),
     }
     out = None
     for name, (df, order) in panels.items():
@@ -176,6 +177,11 @@ def dashboard_refresh(spark: SparkSession, folder: str, as_of=S.DEFAULT_AS_OF) -
     return out
 
 
+def dashboard_refresh(spark: SparkSession, folder: str, as_of=S.DEFAULT_AS_OF) -> DataFrame:
+    """One dashboard pass over the tables the streams build from the landing folder."""
+    return dashboard_pass(final_tables(spark, folder), as_of)
+
+
 def error_rate(spark: SparkSession, folder: str, size: str = ERROR_WINDOW[0],
                slide: str = ERROR_WINDOW[1]) -> DataFrame:
     """Errors per user request in each sliding window.

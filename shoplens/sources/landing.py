@@ -63,7 +63,10 @@ def read_landing_stream(spark: SparkSession, folder: str, topic: str,
     stream = reader.parquet(folder.rstrip("/"))
     parallelism = spark.sparkContext.defaultParallelism
     if spread is None:
-        spread = spark.read.parquet(landing_path(folder, topic)).rdd.getNumPartitions() < parallelism
+        try:
+            spread = spark.read.parquet(landing_path(folder, topic)).rdd.getNumPartitions() < parallelism
+        except Exception:
+            spread = False  # nothing landed yet: keep the stream's own partitioning
     return stream.repartition(parallelism, *RECORD_KEY) if spread else stream
 
 

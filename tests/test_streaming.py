@@ -139,3 +139,23 @@ def test_stream_alert_ids_are_unique(spark, sf0001):
     n = alerts.count()
     assert n > 0 and alerts.select("alert_id").distinct().count() == n
     assert alerts.where(F.col("alert_type") != "FATAL_ERROR").count() == 0
+
+
+def test_dashboard_pass_over_stored_tables(spark, sf0001):
+    from shoplens.plans import dashboard
+    from shoplens.session import run_dir
+
+    store = run_dir(spark, "stored-tables")
+    for name, df in dashboard.final_tables(spark, sf0001).items():
+        df.write.parquet(f"{store}/{name}")
+    stored = {name: spark.read.parquet(f"{store}/{name}")
+              for name in dashboard.final_tables(spark, sf0001)}
+    panels = {}
+    for r in dashboard.dashboard_pass(stored, "2026-03-14 14:00:00").collect():
+        panels.setdefault(r.panel, []).append(json.loads(r.content))
+    assert set(panels) == {"overview", "order_trend", "recent_alerts", "latest_orders", "latest_errors"}
+    over = panels["overview"][0]
+    want = dashboard.kpi_overview(spark, sf0001).first()
+    assert over["current_orders"] == want.current_orders
+    assert over["current_errors"] == want.current_errors
+    assert len(panels["latest_orders"]) == 10 and len(panels["recent_alerts"]) <= 5
