@@ -78,3 +78,14 @@ def test_replay_active_users_within_bound_of_exact(spark, request, which):
     assert got.keys() == exact.keys()
     for k, v in exact.items():
         assert abs(got[k] - v) <= 0.15 * v, (k, got[k], v)
+
+
+def test_approximate_users_within_bound_of_exact(spark, sf001):
+    approx = {r.window_start: r.active_users_approx
+              for r in metrics.final_active_users(spark, sf001).collect()}
+    exact = {r[0]: r[2] for r in duck(sf001).execute(R.FINAL_ACTIVE_USERS_EXACT_SQL).fetchall()}
+    assert approx.keys() == exact.keys()
+    assert all(abs(approx[k] - v) <= 0.15 * v for k, v in exact.items())
+    tile = dashboard.kpi_active_users(spark, sf001).first()[0]
+    newest = max(exact)
+    assert abs(tile - exact[newest]) <= 0.15 * exact[newest]
