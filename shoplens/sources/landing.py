@@ -38,10 +38,17 @@ def read_landing(spark: SparkSession, folder: str, topic: str) -> DataFrame:
     return spread_by_record(df)
 
 
+def _parallelism(spark: SparkSession) -> int | None:
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return None  # a remote session exposes no context; leave partitioning to Spark
+
+
 def spread_by_record(df: DataFrame) -> DataFrame:
     """Hash-partition by record key when the input has fewer partitions than cores."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
+    parallelism = _parallelism(df.sparkSession)
+    if parallelism is None or df.rdd.getNumPartitions() >= parallelism:
         return df
     return df.repartition(parallelism, *RECORD_KEY)
 
@@ -61,7 +68,9 @@ def read_landing_stream(spark: SparkSession, folder: str, topic: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.parquet(folder.rstrip("/"))
-    parallelism = spark.sparkContext.defaultParallelism
+    parallelism = _parallelism(spark)
+    if parallelism is None:
+        return stream
     if spread is None:
         try:
             spread = spark.read.parquet(landing_path(folder, topic)).rdd.getNumPartitions() < parallelism
