@@ -41,6 +41,17 @@ def cutoff_col(as_of: str | dt.datetime | Column | None, lookback: str) -> Colum
     return F.date_trunc("second", as_of_col(as_of) - F.expr(f"INTERVAL {lookback}"))
 
 
+def since(df: DataFrame, col: str, as_of=DEFAULT_AS_OF, lookback: str = KPI_LOOKBACK,
+          inclusive: bool = False) -> DataFrame:
+    """Rows whose ``col`` is after (or, ``inclusive``, at or after) as_of - lookback.
+
+    There is no upper bound, as in the dashboard's lookbacks; the comparison
+    is on the bare column, so it reaches a Parquet scan as a pushed filter.
+    """
+    cut = cutoff_col(as_of, lookback)
+    return df.where(F.col(col) >= cut if inclusive else F.col(col) > cut)
+
+
 def on_whole_minute(ts: str) -> Column:
     return (F.unix_micros(F.col(ts)) % F.lit(60_000_000)) == 0
 
@@ -99,8 +110,7 @@ def current_active_users(user_windows: DataFrame, measure: str = "active_users_a
 def order_trend(order_metrics: DataFrame, as_of=DEFAULT_AS_OF,
                 lookback: str = TREND_LOOKBACK) -> DataFrame:
     """Windows starting at or after the cutoff with both measures present, oldest first."""
-    cut = cutoff_col(as_of, lookback)
-    return (order_metrics.where(F.col("window_start") >= cut)
+    return (since(order_metrics, "window_start", as_of, lookback, inclusive=True)
             .dropna(subset=["orders_count", "total_revenue"])
             .select("window_start", "window_end", "orders_count", "total_revenue")
             .orderBy("window_start"))
@@ -109,8 +119,7 @@ def order_trend(order_metrics: DataFrame, as_of=DEFAULT_AS_OF,
 def recent_alerts(alerts: DataFrame, as_of=DEFAULT_AS_OF, lookback: str = ALERT_LOOKBACK,
                   n: int = 5) -> DataFrame:
     """The ``n`` newest alerts raised at or after the cutoff, with their UTC time of day."""
-    cut = cutoff_col(as_of, lookback)
-    top = (alerts.where(F.col("alert_timestamp") >= cut)
+    top = (since(alerts, "alert_timestamp", as_of, lookback, inclusive=True)
            .orderBy(F.col("alert_timestamp").desc(), F.col("description").asc_nulls_last())
            .limit(n))
     return top.select("alert_type", "description",
