@@ -22,12 +22,13 @@ Streaming query, with checkpoints and restarts; the two agree exactly.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.timeparse import cut_to_millis
+from shoplens.functions.timeparse import ISO_EVENT_TIME, cut_to_millis
 from shoplens.plans.detail import processed
 from shoplens.schemas import RECORD_KEY, TOPICS
 
@@ -190,10 +191,6 @@ DEFAULT_STOP = "2026-03-14 11:00"
 
 
 def _check_stop(stop_after: str) -> None:
-    import re
-
-    from shoplens.functions.timeparse import ISO_EVENT_TIME
-
     text = stop_after if len(stop_after) > 16 else stop_after + ":00"
     if not re.match(ISO_EVENT_TIME, text.replace(" ", "T", 1)):
         raise ValueError(f"stop_after must be a broker minute such as {DEFAULT_STOP!r}")

@@ -10,6 +10,7 @@ aggregation, so no query keeps unbounded state.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,7 +93,7 @@ def start_pipeline(spark: SparkSession, read_source: Callable[[str], DataFrame],
                 continue
             df = build(read_source(topic), dedupe)
             started[table] = append_to_table(df, tables[table], f"{checkpoint_root}/{table}",
-                                             trigger=trigger, query_name=None)
+                                             trigger=trigger)
     except Exception:
         for q in started.values():
             q.stop()
@@ -107,8 +108,6 @@ def await_pipeline(spark: SparkSession, queries: dict[str, StreamingQuery],
     With an ``availableNow`` trigger each query ends once its input is
     consumed; with a continuous trigger this returns only on failure.
     """
-    import time
-
     deadline = None if timeout_s is None else time.monotonic() + timeout_s
     pending = dict(queries)
     while pending:
