@@ -20,7 +20,8 @@ def _col(c: Column | str) -> Column:
 def payload_text(value: Column | str) -> Column:
     """The payload as text with one leading byte-order mark removed."""
     value = _col(value).cast("string")
-    return F.regexp_replace(value, "^" + BYTE_ORDER_MARK, "")
+    return F.when(value.startswith(BYTE_ORDER_MARK), value.substr(F.lit(2), F.length(value))
+                  ).otherwise(value)
 
 
 def is_json_object(text: Column | str) -> Column:
