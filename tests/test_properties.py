@@ -96,3 +96,37 @@ def test_error_text_survives_encoding(spark, rows):
     back = process_errors(decode_events(encode_errors(typed), ERRORS, keep=()))
     assert_same_rows(back.collect(), typed.collect())
     assert error_metrics(back).agg(F.sum("error_count")).first()[0] == 2 * len(rows)
+
+
+# Made-up metric windows: ends on a 30-second grid around a short as-of range.
+window_rows = st.lists(st.tuples(st.integers(-20, 60), st.integers(0, 9),
+                                 st.one_of(st.none(), st.floats(0, 100, allow_nan=False))),
+                       max_size=30)
+
+
+@SETTINGS
+@given(orders=window_rows, errors=window_rows, step=st.sampled_from([30, 60, 90]))
+def test_tile_history_equals_brute_force(spark, orders, errors, step):
+    from shoplens.plans.dashboard import tile_history
+
+    start, end = dt.datetime(2024, 1, 1, 10, 0), dt.datetime(2024, 1, 1, 10, 12)
+
+    def end_of(k):
+        return start + dt.timedelta(seconds=30 * k)
+
+    om = spark.createDataFrame(
+        [(end_of(k) - dt.timedelta(minutes=1), end_of(k), n, r) for k, n, r in orders],
+        "window_start timestamp, window_end timestamp, orders_count long, total_revenue double")
+    em = spark.createDataFrame(
+        [(end_of(k) - dt.timedelta(minutes=1), end_of(k), n) for k, n, _ in errors],
+        "window_start timestamp, window_end timestamp, error_count long")
+    got = tile_history(om, em, start, end, step_seconds=step).collect()
+    want = []
+    at = start
+    while at <= end:
+        cut = at - dt.timedelta(minutes=5)
+        o = [(n, r) for k, n, r in orders if end_of(k) > cut]
+        want.append((at, cut, sum(n for n, _ in o),
+                     sum(r for _, r in o if r is not None), sum(n for k, n, _ in errors if end_of(k) > cut)))
+        at += dt.timedelta(seconds=step)
+    assert_same_rows(got, want, ordered=True)
