@@ -11,22 +11,30 @@ from pyspark.sql import functions as F
 
 
 def kafka_options(brokers: str, topic: str, starting_offsets: str = "latest",
-                  fail_on_data_loss: bool = False) -> dict[str, str]:
-    """Reader options for one broker topic: start at the latest offset, tolerate lost offsets."""
-    return {
+                  fail_on_data_loss: bool = False,
+                  max_offsets_per_trigger: int | None = None) -> dict[str, str]:
+    """Reader options for one broker topic: start at the latest offset, tolerate lost offsets.
+
+    ``max_offsets_per_trigger`` caps a micro-batch (no cap by default), which
+    bounds batch size when a stream catches up after downtime.
+    """
+    opts = {
         "kafka.bootstrap.servers": brokers,
         "subscribe": topic,
         "startingOffsets": starting_offsets,
         "failOnDataLoss": str(fail_on_data_loss).lower(),
     }
+    if max_offsets_per_trigger:
+        opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    return opts
 
 
 def read_topic(spark: SparkSession, brokers: str, topic: str, starting_offsets: str = "latest",
-               fail_on_data_loss: bool = False) -> DataFrame:
+               fail_on_data_loss: bool = False,
+               max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Stream one broker topic as landing columns (needs the Kafka connector on the classpath)."""
-    raw = (spark.readStream.format("kafka")
-           .options(**kafka_options(brokers, topic, starting_offsets, fail_on_data_loss))
-           .load())
+    opts = kafka_options(brokers, topic, starting_offsets, fail_on_data_loss, max_offsets_per_trigger)
+    raw = spark.readStream.format("kafka").options(**opts).load()
     return raw.select(
         F.col("partition").alias("msg_partition"),
         F.col("offset").alias("msg_offset"),

@@ -44,3 +44,9 @@ def test_ensure_tables_is_idempotent(spark):
     assert first == again and set(first) == set(TABLES)
     for name, full in first.items():
         assert spark.read.table(full).schema == TABLES[name]
+
+
+def test_topic_batches_can_be_capped():
+    # made-up broker address for the test
+    assert kafka_options("b1:9092", "errors_topic", max_offsets_per_trigger=5000)[
+        "maxOffsetsPerTrigger"] == "5000"
