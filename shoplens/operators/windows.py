@@ -36,7 +36,8 @@ def windowed_agg(df: DataFrame, ts: str, size: str, slide: str, aggs: dict[str,
         df = df.withWatermark(ts, watermark)
     win = F.window(ts, size, slide).alias("window")
     if dedupe_on:
-        firsts = [F.first(c).alias(c) for c in dict.fromkeys([*keys, *carry])]
+        firsts = [F.first(c).alias(c) for c in dict.fromkeys([*keys, *carry])
+                  if c not in dedupe_on]
         df = df.groupBy(win, *dedupe_on).agg(*firsts)
         grouped = df.groupBy("window", *keys)
     else:

@@ -212,6 +212,19 @@ def error_rate(spark: SparkSession, folder: str, size: str = ERROR_WINDOW[0],
     )
 
 
+def final_error_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Error-rate windows a stream over all three topics writes when each topic
+    arrives whole: window_end at or before the newest event time of any topic
+    (cut to milliseconds) minus the 2 minute delay."""
+    from shoplens.functions.timeparse import cut_to_millis
+
+    latest = [processed(spark, folder, t).agg(F.max(c).alias("m"))
+              for t, c in (("orders", "order_ts"), ("clicks", "click_ts"), ("errors", "error_ts"))]
+    newest = latest[0].unionByName(latest[1]).unionByName(latest[2]).agg(F.max("m").alias("m"))
+    watermark = cut_to_millis(newest.scalar()) - F.expr(f"INTERVAL {ERROR_WINDOW[2]}")
+    return error_rate(spark, folder).where(F.col("window_end") <= watermark)
+
+
 def final_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The seven stored tables as a stream reading each whole topic would leave them."""
     return {

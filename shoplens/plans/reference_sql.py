@@ -360,3 +360,10 @@ SELECT window_start, window_end,
             THEN count(*) FILTER (WHERE kind = 'e') / count(*) FILTER (WHERE kind IN ('o', 'c')) END
          AS error_rate
 FROM expanded GROUP BY window_start, window_end"""
+
+STREAM_ERROR_RATE_SQL = f"""WITH r AS ({ERROR_RATE_SQL}),
+o AS ({ORDERS_PROCESSED_SQL}), c AS ({CLICKS_PROCESSED_SQL}), e AS ({ERRORS_PROCESSED_SQL}),
+newest AS (SELECT date_trunc('millisecond', max(m)) - INTERVAL 120 SECOND AS w FROM (
+           SELECT max(order_ts) AS m FROM o UNION ALL SELECT max(click_ts) FROM c
+           UNION ALL SELECT max(error_ts) FROM e))
+SELECT r.* FROM r WHERE window_end <= (SELECT w FROM newest)"""

@@ -17,7 +17,7 @@ from shoplens.session import run_dir
 from shoplens.sources.catalog import ensure_tables
 from shoplens.sources.landing import read_landing_stream
 from shoplens.streaming.pipeline import (active_users_exact_stream, await_pipeline,
-                                         start_pipeline)
+                                         error_rate_stream, start_pipeline)
 from shoplens.streaming.sinks import append_to_path
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -77,6 +77,16 @@ def stream_active_users_exact(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{root}/table")
 
 
+def stream_error_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Error rate per closed sliding minute, streamed from all three topics at once."""
+    root = run_dir(spark, "error-rate")
+    src = {t: read_landing_stream(spark, folder, t) for t in ("orders", "clicks", "errors")}
+    q = append_to_path(error_rate_stream(src["orders"], src["clicks"], src["errors"]),
+                       f"{root}/table", f"{root}/checkpoint", trigger=AVAILABLE_NOW)
+    await_pipeline(spark, {"error_rate": q})
+    return spark.read.parquet(f"{root}/table")
+
+
 def run_all_streams(spark: SparkSession, folder: str) -> DataFrame:
     """Create the tables, run all seven queries at once, and count each table's rows."""
     tables = run_streams(spark, folder)

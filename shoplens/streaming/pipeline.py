@@ -14,6 +14,7 @@ import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.operators import windows as W
@@ -66,6 +67,36 @@ def alerts_stream(landing: DataFrame, dedupe: bool = True, dedupe_delay: str = "
     return fatal_alerts(detail_stream(landing, "errors", dedupe, dedupe_delay))
 
 
+def error_rate_stream(orders: DataFrame, clicks: DataFrame, errors: DataFrame,
+                      dedupe: bool = True, watermark: str = W.ERROR_WINDOW[2],
+                      size: str = W.ERROR_WINDOW[0], slide: str = W.ERROR_WINDOW[1]) -> DataFrame:
+    """Errors per user request (orders plus clicks) per closed sliding window.
+
+    The three topics are stacked before one watermark on their common event
+    time, so a window closes when the newest event of any topic has passed
+    it by the delay.  Repeat landings count once per window.
+    """
+    def events(landing: DataFrame, topic: str, kind: str) -> DataFrame:
+        t = typed(landing, topic, keep_key=True)
+        severity = F.col("severity") if topic == "errors" else F.lit(None).cast("string")
+        return t.select(*RECORD_KEY, F.lit(kind).alias("kind"), severity.alias("severity"),
+                        F.col(TOPICS[topic].ts_col).alias("ts"))
+
+    stacked = (events(orders, "orders", "o").unionByName(events(clicks, "clicks", "c"))
+               .unionByName(events(errors, "errors", "e")))
+    aggs = {
+        "orders": F.count(F.when(F.col("kind") == "o", F.lit(1))),
+        "clicks": F.count(F.when(F.col("kind") == "c", F.lit(1))),
+        "errors": F.count(F.when(F.col("kind") == "e", F.lit(1))),
+        "fatal_errors": F.count(F.when((F.col("kind") == "e") & (F.col("severity") == "FATAL"), F.lit(1))),
+    }
+    m = W.windowed_agg(stacked, "ts", size, slide, aggs, watermark=watermark,
+                       dedupe_on=("kind", *RECORD_KEY) if dedupe else None,
+                       carry=("kind", "severity"))
+    requests = F.col("orders") + F.col("clicks")
+    return m.withColumn("error_rate", F.when(requests > 0, F.col("errors") / requests))
+
+
 # The seven queries: table name -> (topic read, builder).
 QUERIES: dict[str, tuple[str, Callable[..., DataFrame]]] = {
     "orders_processed": ("orders", lambda s, d: detail_stream(s, "orders", d)),

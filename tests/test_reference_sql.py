@@ -34,6 +34,9 @@ CASES = [
     (dashboard.recent_alerts, R.RECENT_ALERTS_SQL, True),
     (dashboard.latest_errors, R.LATEST_ERRORS_SQL, True),
     (dashboard.kpi_history, R.KPI_HISTORY_SQL, True),
+    (dashboard.error_rate, R.ERROR_RATE_SQL, False),
+    (dashboard.final_error_rate, R.STREAM_ERROR_RATE_SQL, False),
+    (dashboard.latest_orders, R.LATEST_ORDERS_SQL, True),
 ]
 
 

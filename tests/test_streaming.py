@@ -159,3 +159,15 @@ def test_dashboard_pass_over_stored_tables(spark, sf0001):
     assert over["current_orders"] == want.current_orders
     assert over["current_errors"] == want.current_errors
     assert len(panels["latest_orders"]) == 10 and len(panels["recent_alerts"]) <= 5
+
+
+def test_error_rate_stream_equals_batch(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write_landing(folder, "order_messages.parquet", _dirty_orders())
+    for name in ("click_messages.parquet", "error_messages.parquet"):
+        write_landing(folder, name, [])
+    from shoplens.plans import dashboard
+
+    got = jobs.stream_error_rate(spark, folder).collect()
+    assert len(got) > 0
+    assert_same_rows(got, dashboard.final_error_rate(spark, folder).collect())
