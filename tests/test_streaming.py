@@ -103,6 +103,15 @@ def test_replay_with_restart_equals_model_and_uninterrupted(spark):
     rp.run("orders_revenue_per_minute", f"{rp.root}/table", f"{rp.root}/ck",
            stop_after="2024-01-01 10:03", on_stop=lambda: stops.append(1))
     restarted = spark.read.parquet(f"{rp.root}/table").collect()
+    # the stream's own progress: rows and watermark per broker minute
+    computed = {r.batch_start.strftime("%Y%m%d%H%M"): r for r in
+                model.topic_progress(spark, folder, "orders").collect()}
+    assert [p["batch_start"] for p in rp.progress] == sorted(computed)
+    for p in rp.progress:
+        want_wm = computed[p["batch_start"]].watermark
+        got_wm = (None if p["watermark"] is None else
+                  dt.datetime.strptime(p["watermark"], "%Y-%m-%dT%H:%M:%S.%fZ"))
+        assert (p["input_rows"], got_wm) == (computed[p["batch_start"]].input_rows, want_wm)
     plain = R.replay_table(spark, folder, "orders_revenue_per_minute").collect()
     assert stops == [1]
     assert_same_rows(restarted, want)
