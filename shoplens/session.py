@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -52,3 +54,34 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@contextlib.contextmanager
+def session_conf(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
+    """Apply session settings for the duration of the block, then restore them."""
+    old = {k: spark.conf.get(k, None) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def state_partitions(spark: SparkSession) -> dict[str, str]:
+    """Settings for starting a stateful stream: no more state partitions than cores.
+
+    A stateful query keeps the shuffle partition count it first started
+    with; each partition costs a state-store commit per micro-batch, so more
+    partitions than cores only adds latency.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    try:
+        cores = spark.sparkContext.defaultParallelism
+    except Exception:
+        return {}
+    return {"spark.sql.shuffle.partitions": str(max(1, min(configured, cores)))}

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.schemas import TABLES
-from shoplens.session import run_dir
+from shoplens.session import run_dir, session_conf, state_partitions
 from shoplens.sources.catalog import ensure_tables
 from shoplens.sources.landing import read_landing_stream
 from shoplens.streaming.pipeline import (active_users_exact_stream, await_pipeline,
@@ -30,8 +30,9 @@ def run_streams(spark: SparkSession, folder: str, only: list[str] | None = None,
     root = run_dir(spark, "streams")
     namespace = f"shop_{uuid.uuid4().hex[:10]}"
     tables = ensure_tables(spark, namespace, location=f"{root}/tables")
-    queries = start_pipeline(spark, lambda topic: read_landing_stream(spark, folder, topic), tables,
-                             f"{root}/checkpoints", trigger=AVAILABLE_NOW, only=only)
+    with session_conf(spark, state_partitions(spark)):
+        queries = start_pipeline(spark, lambda topic: read_landing_stream(spark, folder, topic),
+                                 tables, f"{root}/checkpoints", trigger=AVAILABLE_NOW, only=only)
     await_pipeline(spark, queries, timeout_s)
     return tables
 
@@ -71,8 +72,9 @@ def stream_fatal_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_active_users_exact(spark: SparkSession, folder: str) -> DataFrame:
     """Exact distinct users per closed 5-minute window, as a stream into its own folder."""
     root = run_dir(spark, "active-users-exact")
-    q = append_to_path(active_users_exact_stream(read_landing_stream(spark, folder, "clicks")),
-                       f"{root}/table", f"{root}/checkpoint", trigger=AVAILABLE_NOW)
+    with session_conf(spark, state_partitions(spark)):
+        q = append_to_path(active_users_exact_stream(read_landing_stream(spark, folder, "clicks")),
+                           f"{root}/table", f"{root}/checkpoint", trigger=AVAILABLE_NOW)
     await_pipeline(spark, {"active_users_exact": q})
     return spark.read.parquet(f"{root}/table")
 
@@ -81,8 +83,9 @@ def stream_error_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Error rate per closed sliding minute, streamed from all three topics at once."""
     root = run_dir(spark, "error-rate")
     src = {t: read_landing_stream(spark, folder, t) for t in ("orders", "clicks", "errors")}
-    q = append_to_path(error_rate_stream(src["orders"], src["clicks"], src["errors"]),
-                       f"{root}/table", f"{root}/checkpoint", trigger=AVAILABLE_NOW)
+    with session_conf(spark, state_partitions(spark)):
+        q = append_to_path(error_rate_stream(src["orders"], src["clicks"], src["errors"]),
+                           f"{root}/table", f"{root}/checkpoint", trigger=AVAILABLE_NOW)
     await_pipeline(spark, {"error_rate": q})
     return spark.read.parquet(f"{root}/table")
 
