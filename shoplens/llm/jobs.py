@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import toxicity
+from shoplens.llm.near_duplicates import near_duplicates
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,3 +27,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", held_out().alias("held_out"), F.col("toxicity.score").alias("score"),
         (F.col("toxicity.score") >= 0.5).cast("int").alias("predicted"),
         F.size("toxicity.first_words").alias("n_segments"))
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-copies among all documents: three-word shingles, similarity of 0.85 or more."""
+    groups = near_duplicates(table(spark, folder, "documents"), shingle_words=3, percent=85)
+    return groups.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))

@@ -1,11 +1,15 @@
-"""Intermediate tables in the cluster's shared folder."""
+"""Intermediate tables in the cluster's shared folder, and joins against checked small sides."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shoplens.session import run_dir
 
+#: Most rows of a side of a few numbers that is broadcast: some tens of MB in memory.
+SMALL_ROWS = 300_000
+
 
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared folder and read it back.
@@ -16,3 +20,11 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     path = run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def if_small(keys: DataFrame) -> DataFrame:
+    """Mark a staged side of a few numbers per row for broadcast when it is short.
+
+    A longer one is left to a shuffled join.
+    """
+    return F.broadcast(keys) if keys.count() <= SMALL_ROWS else keys
