@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import toxicity
+from shoplens.llm.mixing import mix
 from shoplens.llm.near_duplicates import near_duplicates
 
 
@@ -33,3 +34,10 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-copies among all documents: three-word shingles, similarity of 0.85 or more."""
     groups = near_duplicates(table(spark, folder, "documents"), shingle_words=3, percent=85)
     return groups.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
+
+
+def document_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents mixed by source weights of 3, 1, 2 to one and a half times their words."""
+    mixed = mix(table(spark, folder, "documents").select("doc_id", "source", "text"), weights=(3, 1, 2), share=1.5)
+    return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target",
+                        (F.col("mix.size") * F.col("mix.copies")).alias("taken"))
