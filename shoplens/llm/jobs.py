@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import toxicity
+from shoplens.llm.licenses import scan_licenses
 from shoplens.llm.mixing import mix
 from shoplens.llm.near_duplicates import near_duplicates
 
@@ -41,3 +42,12 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     mixed = mix(table(spark, folder, "documents").select("doc_id", "source", "text"), weights=(3, 1, 2), share=1.5)
     return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target",
                         (F.col("mix.size") * F.col("mix.copies")).alias("taken"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    scanned = scan_licenses(table(spark, folder, "documents").select("doc_id", "text"))
+    return scanned.select(
+        "doc_id", "license.n_words", F.col("license.n_phrases").alias("n_base"), "license.first_word", "license.last_word",
+        F.array_join("license.phrase_labels", ",").alias("base_labels"),
+        F.array_join("license.labels", ",").alias("labels"), "license.score")
