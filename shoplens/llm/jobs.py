@@ -9,6 +9,7 @@ from shoplens.llm import toxicity
 from shoplens.llm.licenses import scan_licenses
 from shoplens.llm.mixing import mix
 from shoplens.llm.near_duplicates import near_duplicates
+from shoplens.llm.page_text import page_texts
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,3 +52,8 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "license.n_words", F.col("license.n_phrases").alias("n_base"), "license.first_word", "license.last_word",
         F.array_join("license.phrase_labels", ",").alias("base_labels"),
         F.array_join("license.labels", ",").alias("labels"), "license.score")
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page with its length in characters."""
+    return page_texts(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
