@@ -11,6 +11,7 @@ and linked documents form groups.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from shoplens.llm.components import connected_components
+from shoplens.llm.components import connected_components, union_find
 from shoplens.llm.staging import if_small, stage
 
 #: 25 bands of 5 values: a pair at a similarity of 0.8 escapes all bands once in
@@ -28,9 +29,8 @@ from shoplens.llm.staging import if_small, stage
 BANDS, BAND_ROWS = 25, 5
 SIGNATURE = BANDS * BAND_ROWS
 BLOCK = 16_384
-#: Rounds in which a bucket is compared with one member only, before all the
-#: members that are still apart are compared with each other.
-STAR_ROUNDS = 3
+#: Members of a bucket that one task compares with each other or with as many others.
+BLOCK_MEMBERS = 512
 OUTLINE = "n_shingles long, digest binary, bands array<long>"
 OUTLINE_TYPE = pa.struct([("n_shingles", pa.int64()), ("digest", pa.binary()), ("bands", pa.list_(pa.int64()))])
 
@@ -169,53 +169,97 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
                  .select("doc_id", _sets(shingle_words)("text").alias("shingles")), "shingles")
     links = _confirmed_links(members, sets, percent)
 
-    groups = connected_components(same.union(links) if links is not None else same)
+    groups = connected_components(same.union(links))
     return outlines.join(groups, outlines["doc_id"] == groups["node"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _confirmed_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
+def _confirmed_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links enough to connect all similar documents that share a bucket.
 
-    A bucket of many copies would give very many pairs.  So its members are
-    first compared with one of them, in a few rounds with another one each
-    time; only members that no link has joined by then are compared pair by
-    pair.  Pairs within a group that is already joined add nothing.
+    Each bucket's members are first compared with its smallest one, which
+    joins most copies at a cost that grows with their number only.  Buckets
+    whose members are still apart are then compared in full.
     """
-    links, tested, apart = None, None, members.withColumn("group_id", F.col("doc_id"))
-    for turn in range(STAR_ROUNDS + 1):
-        if turn < STAR_ROUNDS:
-            order = F.struct(F.xxhash64("doc_id", F.lit(turn)) if turn else F.lit(0), "doc_id", "n_shingles", "group_id")
-            others = apart.groupBy("bucket").agg(F.min(order).alias("o")).select(
-                "bucket", *[F.col(f"o.{c}").alias(f"{c}_b") for c in ("doc_id", "n_shingles", "group_id")])
-        else:
-            others = apart.select("bucket", *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "n_shingles", "group_id")])
-        close = 100 * F.least("n_shingles", "n_shingles_b") >= percent * F.greatest("n_shingles", "n_shingles_b")
-        pairs = (apart.join(others, "bucket").where((F.col("group_id") != F.col("group_id_b")) & close)
-                 .select(F.least("doc_id", "doc_id_b").alias("b"), F.greatest("doc_id", "doc_id_b").alias("a")).distinct())
-        if tested is not None:
-            pairs = pairs.join(tested.select("a", "b"), ["a", "b"], "left_anti")
-        judged = stage(_judge(pairs, sets, percent), "pairs")
-        found = judged.where("linked").select("a", "b")
-        tested = judged if tested is None else tested.union(judged)
-        links = found if links is None else links.union(found)
-        if turn == STAR_ROUNDS:
-            break
-        groups = connected_components(links)
-        apart = apart.drop("group_id").join(groups, apart["doc_id"] == groups["node"], "left").select(
-            "bucket", "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("group_id"))
-        mixed = apart.groupBy("bucket").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high")).where("low < high")
-        apart = stage(apart.join(mixed.select("bucket"), "bucket"), "apart")
-        if apart.isEmpty():
-            break
-    return links
+    firsts = members.groupBy("bucket").agg(F.min(F.struct("doc_id", "n_shingles")).alias("o"))
+    close = 100 * F.least("n_shingles", "o.n_shingles") >= percent * F.greatest("n_shingles", "o.n_shingles")
+    pairs = (members.join(firsts, "bucket").where((F.col("doc_id") > F.col("o.doc_id")) & close)
+             .select(F.col("doc_id").alias("a"), F.col("o.doc_id").alias("b")).distinct())
+    links = stage(_judge(pairs, sets, percent), "links")
+
+    groups = connected_components(links)
+    grouped = members.join(groups, members["doc_id"] == groups["node"], "left").select(
+        "bucket", "doc_id", F.coalesce("component_id", "doc_id").alias("group_id"))
+    # Buckets with the same members are compared once.
+    mixed = (grouped.groupBy("bucket").agg(
+        F.min("group_id").alias("low"), F.max("group_id").alias("high"), F.count("*").alias("n"),
+        F.bit_xor(F.xxhash64("doc_id")).alias("members")).where("low < high")
+        .groupBy("n", "members").agg(F.min("bucket").alias("bucket")))
+    apart = stage(grouped.join(mixed.select("bucket", "n"), "bucket"), "apart")
+    return links.union(_links_within(apart, sets, percent))
+
+
+def _links_within(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Compare all members of each bucket that are in different groups.
+
+    A large bucket is cut into blocks, and each pair of blocks is a piece of
+    work of its own.  Only links leave a task, and of those no more than
+    connect its members.
+    """
+    blocks = F.ceil(F.col("n") / BLOCK_MEMBERS)
+    pieces = (members.withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(1)), blocks))
+              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+              .select("bucket", F.least("block", "other").alias("p"), F.greatest("block", "other").alias("q"),
+                      "block", "doc_id", "group_id"))
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (row for batch in batches for row in batch.itertuples(index=False, name=None))
+        found: list[tuple[int, int]] = []
+        for _, piece in groupby(rows, key=lambda r: r[:3]):
+            found.extend(_similar(list(piece), percent))
+            if len(found) > 10_000:
+                yield pd.DataFrame(found, columns=["a", "b"])
+                found = []
+        if found:
+            yield pd.DataFrame(found, columns=["a", "b"])
+
+    return (pieces.join(sets, "doc_id").select("bucket", "p", "q", "block", "doc_id", "group_id", "shingles")
+            .repartition("bucket", "p", "q").sortWithinPartitions("bucket", "p", "q")
+            .mapInPandas(compare, "a long, b long"))
+
+
+def _similar(piece: list[tuple], percent: int) -> list[tuple[int, int]]:
+    """Links between the groups of one piece: (bucket, p, q, block, doc_id, group_id, shingles) rows."""
+    if len({r[5] for r in piece}) < 2:
+        return []
+    sets = [np.frombuffer(r[6], np.uint64) for r in piece]
+    sizes = np.array([len(x) for x in sets])
+    owner, values = np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets)
+    order = np.argsort(values, kind="stable")
+    owner, values = owner[order], values[order]
+    column = np.concatenate(([0], np.cumsum(values[1:] != values[:-1])))
+    shared = np.bincount(column)[column] > 1
+    owner, column = owner[shared], column[shared]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    start = 0
+    while start < len(column):  # some thousand shingles at a time
+        end = int(np.searchsorted(column, column[start] + 4096))
+        held = np.zeros((len(sets), 4096), np.float32)
+        held[owner[start:end], column[start:end] - column[start]] = 1
+        common += held @ held.T
+        start = end
+    union = sizes[:, None] + sizes[None, :] - common
+    a, b = np.nonzero(np.triu(100 * common >= percent * union, 1))
+    groups = [r[5] for r in piece]
+    joined = union_find((groups[i], groups[j]) for i, j in zip(a.tolist(), b.tolist()))
+    return [(x, top) for x, top in joined.items() if x != top]
 
 
 def _judge(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Compare the full sets of each pair."""
+    """The pairs whose full sets are similar enough."""
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
     n: Column = (F.length("left") + F.length("right")) / 8
     return (pairs.join(left, "a").join(right, "b")
             .select("a", "b", n.cast("long").alias("n"), _common("left", "right").alias("common"))
-            .select("a", "b", (100 * F.col("common") >= percent * (F.col("n") - F.col("common"))).alias("linked")))
+            .where(100 * F.col("common") >= percent * (F.col("n") - F.col("common"))).select("a", "b"))
