@@ -159,7 +159,8 @@ def parse(html: str) -> tuple[Node, list[tuple[str, int]]]:
             parts.append(unescape(piece) if "&" in piece else piece)
             linked += len(parts[-1]) if in_link else 0
 
-    size = len(html)
+    size = html.rfind(">") + 1  # no tag ends after this
+    rest = re.split(r"<[a-zA-Z/!?]", html[size:], maxsplit=1)[0]
     while at < size:
         found = TOKEN.search(html, at)
         text(html[at:found.start() if found else size])
@@ -201,6 +202,7 @@ def parse(html: str) -> tuple[Node, list[tuple[str, int]]]:
             aside = tag in ASIDE and not (tag == "header" and main_depth)
             if not dropped and (aside or names and tag not in ("html", "body", "article", "main") and LABELLED.search(names)):
                 dropped = len(path)
+    text(rest)
     leave(1)
     if any(inside):
         _keep(root, inside)
