@@ -10,6 +10,7 @@ from shoplens.llm.licenses import scan_licenses
 from shoplens.llm.mixing import mix
 from shoplens.llm.near_duplicates import near_duplicates
 from shoplens.llm.page_text import page_texts
+from shoplens.llm.pieces import decode_pieces, encode_pieces
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -57,3 +58,9 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page with its length in characters."""
     return page_texts(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Piece ids of every document and the text they decode to."""
+    encoded = encode_pieces(table(spark, folder, "documents").select("doc_id", "text"))
+    return decode_pieces(encoded).select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "decoded")

@@ -25,12 +25,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
-MARK = "▁"
+MARK = "\u2581"
 #: Stands for a mark that is part of the text itself; it is coded in bytes.
-LITERAL = "▁"
+LITERAL = "\n\u2581"
 WORD = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n")
 #: Words whose encodings a task remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 
 class PieceCodec:
@@ -59,14 +59,16 @@ class PieceCodec:
 
     def merged(self, text: str) -> list[str]:
         """Pieces of a short text by merging the best neighbours again and again."""
-        parts = list(text)
-        while len(parts) > 1:
-            best = max(((self.rank.get(a + b, -np.inf), -i) for i, (a, b) in enumerate(zip(parts, parts[1:]))))
-            if best[0] == -np.inf:
-                break
-            i = -best[1]
-            parts[i:i + 2] = [parts[i] + parts[i + 1]]
-        return parts
+        parts, rank = list(text), self.rank
+        while True:
+            best, at = -np.inf, -1
+            for i in range(len(parts) - 1):
+                score = rank.get(parts[i] + parts[i + 1])
+                if score is not None and score > best:
+                    best, at = score, i
+            if at < 0:
+                return parts
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
 
     def _may_follow(self, before: str, piece: str) -> bool:
         ok = self.follows.get((before, piece))
@@ -81,7 +83,11 @@ class PieceCodec:
         ids, longest = self.ids, self.longest
         last, previous = [""], ""  # last[i]: piece that ends the best path over the first i characters
         for word in sorted(words):
-            shared = len(os.path.commonprefix((previous, word)))
+            shared = 0
+            for a, b in zip(previous, word):
+                if a != b:
+                    break
+                shared += 1
             del last[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
                 for start in range(max(0, end - longest), end):
