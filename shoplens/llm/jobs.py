@@ -9,6 +9,7 @@ from shoplens.llm import toxicity
 from shoplens.llm.licenses import scan_licenses
 from shoplens.llm.mixing import mix
 from shoplens.llm.near_duplicates import near_duplicates
+from shoplens.llm.ngram_quality import text_quality
 from shoplens.llm.page_text import page_texts
 from shoplens.llm.pieces import decode_pieces, encode_pieces
 
@@ -64,3 +65,9 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every document and the text they decode to."""
     encoded = encode_pieces(table(spark, folder, "documents").select("doc_id", "text"))
     return decode_pieces(encoded).select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "decoded")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of every document under a model of those labelled as good, and whether it is accepted."""
+    good = table(spark, folder, "labels").where((F.col("quality") == 1) & ~held_out())
+    return text_quality(table(spark, folder, "documents"), good)
