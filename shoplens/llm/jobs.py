@@ -12,6 +12,7 @@ from shoplens.llm.near_duplicates import near_duplicates
 from shoplens.llm.ngram_quality import text_quality
 from shoplens.llm.page_text import page_texts
 from shoplens.llm.pieces import decode_pieces, encode_pieces
+from shoplens.llm.vector_links import similar_vectors
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -71,3 +72,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Perplexity of every document under a model of those labelled as good, and whether it is accepted."""
     good = table(spark, folder, "labels").where((F.col("quality") == 1) & ~held_out())
     return text_quality(table(spark, folder, "documents"), good)
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-copies among all embeddings of one label: cosine of 0.93 or more."""
+    groups = similar_vectors(table(spark, folder, "embeddings"))
+    return groups.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
