@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.staging import stage
+from shoplens.llm.staging import if_small, stage
 
 TOKEN = re.compile(
     r"<!--.*?(?:--!?>|\Z)|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attrs>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>|[^>]*+>)|<[!?/][^>]*+>",
@@ -321,9 +321,9 @@ def page_texts(pages: DataFrame) -> DataFrame:
         (F.col("pages") >= LEAST_PAGES)
         & ((F.col("varied") & (F.col("same") >= SAME_SHARE)) | (F.col("links") >= LINK_SHARE * F.col("chars"))))
         .groupBy("host").agg(F.collect_set("places").alias("template")))  # places of one wrapper
-    content = places.join(template, "host", "left").select(
-        "host", "tree", F.transform("places", lambda p: ~F.coalesce(F.array_contains("template", p), F.lit(False))).alias("content"))
+    content = stage(places.join(template, "host", "left").select(
+        "host", "tree", F.transform("places", lambda p: ~F.coalesce(F.array_contains("template", p), F.lit(False))).alias("content")), "content")
 
     kept = F.filter(F.arrays_zip("blocks", "slots"), lambda b: F.get("content", b["slots"]))
-    return outlines.join(content, ["host", "tree"]).select(
+    return outlines.join(if_small(content), ["host", "tree"]).select(
         "page_id", "url", F.array_join(F.transform(kept, lambda b: b["blocks"]), "\n").alias("text"))
