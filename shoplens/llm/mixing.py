@@ -113,6 +113,7 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = (1.0,), share: float
         plan, "source string, source_size long, target double, repeats int, budget long"))
 
     def choose(lengths: pd.DataFrame) -> pd.DataFrame:
+        lengths = lengths.sort_values("size")  # the same fit in whatever order rows come
         taken = fit_budget(lengths["size"].to_numpy(), lengths["n"].to_numpy(), max(0, int(lengths["budget"].iloc[0])))
         return lengths[["source", "size", "n"]].assign(chosen=taken)
 
