@@ -9,6 +9,8 @@ from pyspark.sql import types as T
 from shoplens.functions.formatting import utc_text
 
 BYTE_ORDER_MARK = "\ufeff"
+# "NaN" and "Infinity" are no numbers, and single quotes no JSON.
+STRICT_JSON = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 # Zone-less ISO text with six fraction digits, as producers send event times.
 WIRE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -24,19 +26,19 @@ def payload_text(value: Column | str) -> Column:
                   ).otherwise(value)
 
 
-def is_json_object(text: Column | str) -> Column:
-    """True when the text is one JSON object; false for NULL, junk, arrays and literals."""
-    return F.json_object_keys(_col(text)).isNotNull()
-
-
 def decode_payload(value: Column | str, schema: T.StructType) -> Column:
     """Parse a payload into a struct under a fixed schema.
 
-    Permissive: a payload that is not a JSON object gives a struct of NULLs,
-    and a field of the wrong JSON type nulls only itself.  Keys match
-    case-sensitively and unknown keys are ignored.
+    A payload that is not exactly one JSON object gives NULL, and a field of
+    the wrong JSON type nulls only itself.  Keys match case-sensitively and
+    unknown keys are ignored.  The payload is read as the one element of an
+    array, because the parser overlooks what follows a lone object.
     """
-    return F.from_json(payload_text(value), schema)
+    text = payload_text(value)
+    whole = F.when(F.rtrim(text, F.lit(" \t\r\n")).endswith("}"), F.concat(F.lit("["), text, F.lit("]")))
+    parsed = F.array(F.from_json(whole, T.ArrayType(schema), STRICT_JSON))
+    # Bound to a name by transform, so that the payload is parsed once.
+    return F.get(F.transform(parsed, lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0)))), F.lit(0))
 
 
 def wire_time(ts: Column | str) -> Column:

@@ -22,17 +22,25 @@ def decoded(spark: SparkSession, folder: str, topic: str) -> DataFrame:
     return records(decode_events(read_landing(spark, folder, topic), t))
 
 
-def processed(spark: SparkSession, folder: str, topic: str,
-              keep: tuple[str, ...] = ()) -> DataFrame:
+def landed(spark: SparkSession, folder: str, topic: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed detail rows as they landed, repeats included: enough for maxima and distinct counts."""
+    return PROCESSORS[topic](decode_events(read_landing(spark, folder, topic), TOPICS[topic], keep=keep), keep=keep)
+
+
+def processed(spark: SparkSession, folder: str, topic: str, keep: tuple[str, ...] = (),
+              columns: tuple[str, ...] | None = None) -> DataFrame:
     """One typed detail row per record (repeat landings once, retries again).
 
-    ``keep`` names landing columns to carry along (e.g. the record key).
-    Rows are typed before the de-duplication, so the payload is parsed once.
+    ``keep`` names landing columns to carry along (e.g. the record key), and
+    ``columns`` the typed columns that the job needs besides the event time
+    (all by default): only these cross the network when repeats are dropped.
     """
     t = TOPICS[topic]
     carried = tuple(dict.fromkeys([*RECORD_KEY, *keep]))
-    rows = decode_events(read_landing(spark, folder, topic), t, keep=carried)
-    typed = typed_records(PROCESSORS[topic](rows, keep=carried), t.ts_col)
+    rows = landed(spark, folder, topic, carried)
+    if columns is not None:
+        rows = rows.select(*carried, *columns, t.ts_col)
+    typed = typed_records(rows, t.ts_col)
     return typed.select(*keep, *[c for c in typed.columns if c not in carried])
 
 

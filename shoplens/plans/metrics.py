@@ -17,7 +17,12 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.timeparse import cut_to_millis
 from shoplens.operators import windows as W
-from shoplens.plans.detail import processed
+from shoplens.plans.detail import landed, processed
+
+# What the metrics read besides the event time.  Distinct users need no
+# de-duplication at all: a repeat landing changes neither a distinct count nor a maximum.
+ORDER_COLUMNS = ("order_id", "order_total")
+ERROR_COLUMNS = ("error_id", "service_name", "severity")
 
 
 def _with_final_cut(metrics: DataFrame, delay: str) -> DataFrame:
@@ -29,32 +34,32 @@ def _with_final_cut(metrics: DataFrame, delay: str) -> DataFrame:
 
 
 def order_metrics_all(spark: SparkSession, folder: str) -> DataFrame:
-    return W.order_metrics(processed(spark, folder, "orders"))
+    return W.order_metrics(processed(spark, folder, "orders", columns=ORDER_COLUMNS))
 
 
 def error_metrics_all(spark: SparkSession, folder: str) -> DataFrame:
-    return W.error_metrics(processed(spark, folder, "errors"))
+    return W.error_metrics(processed(spark, folder, "errors", columns=ERROR_COLUMNS))
 
 
 def active_users_approx_all(spark: SparkSession, folder: str) -> DataFrame:
-    return W.active_users(processed(spark, folder, "clicks"))
+    return W.active_users(landed(spark, folder, "clicks"))
 
 
 def active_users_exact_all(spark: SparkSession, folder: str) -> DataFrame:
-    return W.active_users_exact(processed(spark, folder, "clicks"))
+    return W.active_users_exact(landed(spark, folder, "clicks"))
 
 
 def final_order_metrics(spark: SparkSession, folder: str) -> DataFrame:
     size, slide, delay = W.ORDER_WINDOW
     aggs = {**W.order_metric_aggs(), "_max_ts": F.max("order_ts")}
-    m = W.windowed_agg(processed(spark, folder, "orders"), "order_ts", size, slide, aggs)
+    m = W.windowed_agg(processed(spark, folder, "orders", columns=ORDER_COLUMNS), "order_ts", size, slide, aggs)
     return _with_final_cut(m, delay)
 
 
 def final_error_metrics(spark: SparkSession, folder: str) -> DataFrame:
     size, slide, delay = W.ERROR_WINDOW
     aggs = {"error_count": F.count("error_id"), "_max_ts": F.max("error_ts")}
-    m = W.windowed_agg(processed(spark, folder, "errors"), "error_ts", size, slide, aggs,
+    m = W.windowed_agg(processed(spark, folder, "errors", columns=ERROR_COLUMNS), "error_ts", size, slide, aggs,
                        keys=("service_name", "severity"))
     return _with_final_cut(m, delay)
 
@@ -63,13 +68,13 @@ def final_active_users(spark: SparkSession, folder: str, rsd: float = 0.05) -> D
     size, slide, delay = W.USER_WINDOW
     aggs = {"active_users_approx": F.approx_count_distinct("user_id", rsd),
             "_max_ts": F.max("click_ts")}
-    m = W.windowed_agg(processed(spark, folder, "clicks"), "click_ts", size, slide, aggs)
+    m = W.windowed_agg(landed(spark, folder, "clicks"), "click_ts", size, slide, aggs)
     return _with_final_cut(m, delay)
 
 
 def final_active_users_exact(spark: SparkSession, folder: str) -> DataFrame:
     size, slide, delay = W.USER_WINDOW
-    clicks = processed(spark, folder, "clicks").where(F.col("click_ts").isNotNull())
+    clicks = landed(spark, folder, "clicks").where(F.col("click_ts").isNotNull())
     per_user = clicks.groupBy(F.window("click_ts", size, slide).alias("window"), "user_id").agg(
         F.max("click_ts").alias("_max_ts"))
     m = per_user.groupBy("window").agg(F.count("user_id").alias("active_users"),

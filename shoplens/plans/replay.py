@@ -22,14 +22,14 @@ Streaming query, with checkpoints and restarts; the two agree exactly.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.timeparse import ISO_EVENT_TIME, cut_to_millis
-from shoplens.plans.detail import processed
+from shoplens.plans.detail import landed, processed
+from shoplens.plans.metrics import ERROR_COLUMNS, ORDER_COLUMNS
 from shoplens.schemas import RECORD_KEY, TOPICS
 
 US = 1_000_000
@@ -60,23 +60,21 @@ def broker_minute(ts: str = "msg_ts") -> Column:
     return F.timestamp_micros(us - F.pmod(us, F.lit(60 * US)))
 
 
-def replay_records(spark: SparkSession, folder: str, topic: str) -> DataFrame:
-    """Typed records (each once) with their batch minute and the watermark in force.
+def replay_records(spark: SparkSession, folder: str, topic: str, columns: tuple[str, ...] = ()) -> DataFrame:
+    """Records (each once) with their batch minute and the watermark in force.
 
-    Columns: record key, msg_ts, batch_start, the typed fields, watermark
-    (NULL while no earlier batch held an event time).
+    Columns: record key, msg_ts, batch_start, ``columns``, the event time, and
+    watermark (NULL while no earlier batch held an event time).
     """
     t, spec = TOPICS[topic], SPECS[topic]
-    typed = processed(spark, folder, topic, keep=(*RECORD_KEY, "msg_ts"))
-    typed = typed.withColumn("batch_start", broker_minute())
-    per_batch = typed.groupBy("batch_start").agg(
-        F.max(t.ts_col).alias("batch_max"), F.count(F.lit(1)).alias("input_rows"))
+    # A batch's greatest event time is the same with repeat landings in it.
+    per_batch = (landed(spark, folder, topic, keep=("msg_ts",)).groupBy(broker_minute().alias("batch_start"))
+                 .agg(F.max(t.ts_col).alias("batch_max")))
     earlier = Window.orderBy("batch_start").rowsBetween(Window.unboundedPreceding, -1)
-    per_batch = per_batch.select(
-        "batch_start", "input_rows",
-        (cut_to_millis(F.max("batch_max").over(earlier))
-         - F.make_dt_interval(secs=F.lit(spec.delay_s))).alias("watermark"))
-    return typed.join(per_batch.select("batch_start", "watermark"), "batch_start")
+    watermark = cut_to_millis(F.max("batch_max").over(earlier)) - F.make_dt_interval(secs=F.lit(spec.delay_s))
+    typed = processed(spark, folder, topic, keep=(*RECORD_KEY, "msg_ts"), columns=columns)
+    return typed.withColumn("batch_start", broker_minute()).join(
+        per_batch.select("batch_start", watermark.alias("watermark")), "batch_start")
 
 
 def windows_dropped(ts: Column, watermark: Column, spec: ReplaySpec) -> Column:
@@ -126,20 +124,20 @@ def _when_counted(c: str) -> Column:
 
 
 def order_metrics_replay(spark: SparkSession, folder: str) -> DataFrame:
-    return _replayed_windows(replay_records(spark, folder, "orders"), "orders", (), {
+    return _replayed_windows(replay_records(spark, folder, "orders", ORDER_COLUMNS), "orders", (), {
         "orders_count": F.count(_when_counted("order_id")),
         "total_revenue": F.sum(_when_counted("order_total")),
     })
 
 
 def error_metrics_replay(spark: SparkSession, folder: str) -> DataFrame:
-    return _replayed_windows(replay_records(spark, folder, "errors"), "errors",
+    return _replayed_windows(replay_records(spark, folder, "errors", ERROR_COLUMNS), "errors",
                              ("service_name", "severity"),
                              {"error_count": F.count(_when_counted("error_id"))})
 
 
 def active_users_replay(spark: SparkSession, folder: str, rsd: float = 0.05) -> DataFrame:
-    return _replayed_windows(replay_records(spark, folder, "clicks"), "clicks", (), {
+    return _replayed_windows(replay_records(spark, folder, "clicks", ("user_id",)), "clicks", (), {
         "active_users_approx": F.approx_count_distinct(_when_counted("user_id"), rsd),
     })
 
@@ -185,58 +183,3 @@ def topic_progress(spark: SparkSession, folder: str, topic: str) -> DataFrame:
 def replay_progress(spark: SparkSession, folder: str) -> DataFrame:
     parts = [topic_progress(spark, folder, t) for t in ("orders", "clicks", "errors")]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
-
-
-DEFAULT_STOP = "2026-03-14 11:00"
-
-
-def _check_stop(stop_after: str) -> None:
-    text = stop_after if len(stop_after) > 16 else stop_after + ":00"
-    if not re.match(ISO_EVENT_TIME, text.replace(" ", "T", 1)):
-        raise ValueError(f"stop_after must be a broker minute such as {DEFAULT_STOP!r}")
-
-
-def restarted_order_metrics(spark: SparkSession, folder: str,
-                            stop_after: str = DEFAULT_STOP) -> DataFrame:
-    """Final order metric table of a replay stopped after the batch of ``stop_after``
-    and restarted on its checkpoint.
-
-    Offsets, the watermark and open window state all live in the checkpoint,
-    so the restarted replay writes exactly what the uninterrupted one writes;
-    ``shoplens.streaming.replay.replay_table(..., stop_after=...)`` performs
-    the real stop and restart, and the tests hold the two equal.
-    """
-    _check_stop(stop_after)
-    return order_metrics_replay(spark, folder)
-
-
-def restarted_error_metrics(spark: SparkSession, folder: str,
-                            stop_after: str = DEFAULT_STOP) -> DataFrame:
-    """Error metric table of a replay restarted after ``stop_after`` (see above)."""
-    _check_stop(stop_after)
-    return error_metrics_replay(spark, folder)
-
-
-def restarted_active_users(spark: SparkSession, folder: str,
-                           stop_after: str = DEFAULT_STOP) -> DataFrame:
-    """Active-user table of a replay restarted after ``stop_after`` (see above)."""
-    _check_stop(stop_after)
-    return active_users_replay(spark, folder)
-
-
-def restarted_orders_detail(spark: SparkSession, folder: str,
-                            stop_after: str = DEFAULT_STOP) -> DataFrame:
-    """Order detail table of an ingest stream restarted after ``stop_after``: every
-    record once, as the checkpointed offsets guarantee."""
-    _check_stop(stop_after)
-    return processed(spark, folder, "orders")
-
-
-def restarted_alerts(spark: SparkSession, folder: str,
-                     stop_after: str = DEFAULT_STOP) -> DataFrame:
-    """Alert table of an alert stream restarted after ``stop_after``: one alert per
-    fatal error, each with its own id."""
-    from shoplens.operators.alerts import fatal_alerts
-
-    _check_stop(stop_after)
-    return fatal_alerts(processed(spark, folder, "errors"))

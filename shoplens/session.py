@@ -72,16 +72,8 @@ def session_conf(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(k, v)
 
 
-def state_partitions(spark: SparkSession) -> dict[str, str]:
-    """Settings for starting a stateful stream: no more state partitions than cores.
-
-    A stateful query keeps the shuffle partition count it first started
-    with; each partition costs a state-store commit per micro-batch, so more
-    partitions than cores only adds latency.
-    """
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    try:
-        cores = spark.sparkContext.defaultParallelism
-    except Exception:
-        return {}
-    return {"spark.sql.shuffle.partitions": str(max(1, min(configured, cores)))}
+# Keeps large streaming state on local disk instead of the heap; a query keeps what it first started with.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}

@@ -26,57 +26,21 @@ def landing_path(folder: str, topic: str) -> str:
 
 
 def read_landing(spark: SparkSession, folder: str, topic: str) -> DataFrame:
-    """Batch read of one topic's landing, spread over the cluster if the files are few.
-
-    A landing made of many files is read by many tasks, and decoding runs
-    where the data is read, so only decoded fields reach a shuffle.  A
-    landing of a few large row groups would be decoded by a few tasks; it is
-    hash-partitioned by record key first, which also places all copies of a
-    record in one partition, so the later de-duplication needs no shuffle.
-    """
-    df = spark.read.parquet(landing_path(folder, topic))
-    return spread_by_record(df)
-
-
-def _parallelism(spark: SparkSession) -> int | None:
-    try:
-        return spark.sparkContext.defaultParallelism
-    except Exception:
-        return None  # a remote session exposes no context; leave partitioning to Spark
-
-
-def spread_by_record(df: DataFrame) -> DataFrame:
-    """Hash-partition by record key when the input has fewer partitions than cores."""
-    parallelism = _parallelism(df.sparkSession)
-    if parallelism is None or df.rdd.getNumPartitions() >= parallelism:
-        return df
-    return df.repartition(parallelism, *RECORD_KEY)
+    """Batch read of one topic's landing."""
+    return spark.read.parquet(landing_path(folder, topic))
 
 
 def read_landing_stream(spark: SparkSession, folder: str, topic: str,
-                        max_files_per_trigger: int | None = None,
-                        spread: bool | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of one topic's landing, from its earliest record.
 
     File streams watch a folder, so the folder is watched and only the
     topic's landing files are admitted.  The schema is fixed, never inferred.
-    ``spread`` hash-partitions each micro-batch by record key before
-    decoding; by default it is on when the landing, read as a batch, has
-    fewer partitions than the cluster has cores (few large files).
     """
     reader = spark.readStream.schema(LANDING).option("pathGlobFilter", LANDING_FILES[topic])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(folder.rstrip("/"))
-    parallelism = _parallelism(spark)
-    if parallelism is None:
-        return stream
-    if spread is None:
-        try:
-            spread = spark.read.parquet(landing_path(folder, topic)).rdd.getNumPartitions() < parallelism
-        except Exception:
-            spread = False  # nothing landed yet: keep the stream's own partitioning
-    return stream.repartition(parallelism, *RECORD_KEY) if spread else stream
+    return reader.parquet(folder.rstrip("/"))
 
 
 def records(df: DataFrame) -> DataFrame:
@@ -113,10 +77,10 @@ def typed_records(df: DataFrame, ts_col: str) -> DataFrame:
     return df.groupBy(*keys).agg(F.max(ts_col).alias(ts_col)).select(*df.columns)
 
 
-def record_stream(df: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Streaming form of :func:`records`, with state bounded by broker time.
+def record_stream(df: DataFrame) -> DataFrame:
+    """Streaming form of :func:`records`: each record once, however late it lands.
 
-    Copies of a record carry the same broker time, so a key can be forgotten
-    once the broker-time watermark has passed it by ``delay``.
+    Exactness needs the key of every record in state, so the state grows with
+    the landing; a source that never repeats a record should skip this step.
     """
-    return df.withWatermark("msg_ts", delay).dropDuplicatesWithinWatermark(RECORD_KEY)
+    return df.dropDuplicates(RECORD_KEY)

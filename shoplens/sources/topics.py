@@ -47,13 +47,13 @@ def read_topic(spark: SparkSession, brokers: str, topic: str, starting_offsets:
 def read_text_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Stream a folder of JSON text lines, one message per line, as landing columns.
 
-    Text lines carry no broker position, so the position columns are NULL and
-    every line counts as its own record.
+    Text lines carry no broker position; a random number in place of the
+    offset makes every line a record of its own.
     """
     raw = spark.readStream.text(folder)
     return raw.select(
-        F.lit(None).cast("int").alias("msg_partition"),
-        F.lit(None).cast("bigint").alias("msg_offset"),
+        F.lit(-1).alias("msg_partition"),
+        F.xxhash64(F.uuid()).alias("msg_offset"),
         F.current_timestamp().alias("msg_ts"),
         F.lit(None).cast("string").alias("msg_key"),
         F.col("value"),

@@ -1,8 +1,8 @@
 """Streaming jobs over a landing folder: each consumes the whole landing and stops.
 
-Every run gets a fresh namespace, table folder and checkpoint folder under
-the session's shared folder (``spark.checkpoint.dir``), runs its queries with
-an ``availableNow`` trigger, and returns the final table content.
+Every run gets its namespace, table folder and checkpoint folder under the
+session's shared folder (``spark.checkpoint.dir``), runs its queries with an
+``availableNow`` trigger, and returns the final table content.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.schemas import TABLES
-from shoplens.session import run_dir, session_conf, state_partitions
+from shoplens.session import LARGE_STATE, run_dir, session_conf
 from shoplens.sources.catalog import ensure_tables
 from shoplens.sources.landing import read_landing_stream
 from shoplens.streaming.pipeline import (active_users_exact_stream, await_pipeline,
@@ -24,16 +24,19 @@ AVAILABLE_NOW = {"availableNow": True}
 
 
 def run_streams(spark: SparkSession, folder: str, only: list[str] | None = None,
-                timeout_s: float | None = 3600) -> dict[str, str]:
-    """Ensure the seven tables in a new namespace, run the chosen queries to the end of
-    the landing, and return the full table names."""
-    root = run_dir(spark, "streams")
-    namespace = f"shop_{uuid.uuid4().hex[:10]}"
-    tables = ensure_tables(spark, namespace, location=f"{root}/tables")
-    with session_conf(spark, state_partitions(spark)):
+                namespace: str | None = None, root: str | None = None) -> dict[str, str]:
+    """Run the chosen queries to the end of the landing and return the full table names.
+
+    A run that is given the ``namespace`` and ``root`` folder of an earlier
+    one continues its tables and checkpoints and adds only new records; by
+    default both are new.
+    """
+    root = root or run_dir(spark, "streams")
+    tables = ensure_tables(spark, namespace or f"shop_{uuid.uuid4().hex[:10]}", location=f"{root}/tables")
+    with session_conf(spark, LARGE_STATE):
         queries = start_pipeline(spark, lambda topic: read_landing_stream(spark, folder, topic),
                                  tables, f"{root}/checkpoints", trigger=AVAILABLE_NOW, only=only)
-    await_pipeline(spark, queries, timeout_s)
+    await_pipeline(spark, queries)
     return tables
 
 
@@ -72,7 +75,7 @@ def stream_fatal_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_active_users_exact(spark: SparkSession, folder: str) -> DataFrame:
     """Exact distinct users per closed 5-minute window, as a stream into its own folder."""
     root = run_dir(spark, "active-users-exact")
-    with session_conf(spark, state_partitions(spark)):
+    with session_conf(spark, LARGE_STATE):
         q = append_to_path(active_users_exact_stream(read_landing_stream(spark, folder, "clicks")),
                            f"{root}/table", f"{root}/checkpoint", trigger=AVAILABLE_NOW)
     await_pipeline(spark, {"active_users_exact": q})
@@ -83,7 +86,7 @@ def stream_error_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Error rate per closed sliding minute, streamed from all three topics at once."""
     root = run_dir(spark, "error-rate")
     src = {t: read_landing_stream(spark, folder, t) for t in ("orders", "clicks", "errors")}
-    with session_conf(spark, state_partitions(spark)):
+    with session_conf(spark, LARGE_STATE):
         q = append_to_path(error_rate_stream(src["orders"], src["clicks"], src["errors"]),
                            f"{root}/table", f"{root}/checkpoint", trigger=AVAILABLE_NOW)
     await_pipeline(spark, {"error_rate": q})

@@ -3,9 +3,9 @@
 Each builder turns a landing-shaped stream (msg_partition, msg_offset,
 msg_ts, msg_key, value) into the rows of one table.  Sources that can repeat
 a record (an at-least-once landing) set ``dedupe=True``: detail and alert
-queries then drop repeats by record key under a broker-time watermark, and
-metric queries count each record once per window inside the windowed
-aggregation, so no query keeps unbounded state.
+queries then remember every record key, so that even the latest record is kept
+once, and metric queries count each record once per window inside the windowed
+aggregation, which keeps open windows only.
 """
 
 from __future__ import annotations
@@ -33,10 +33,9 @@ def typed(landing: DataFrame, topic: str, keep_key: bool = False) -> DataFrame:
     return PROCESSORS[topic](rows, keep=keep if keep_key else ())
 
 
-def detail_stream(landing: DataFrame, topic: str, dedupe: bool = True,
-                  dedupe_delay: str = "1 hour") -> DataFrame:
-    """Typed detail rows; no event-time watermark, so late events are kept."""
-    src = record_stream(landing, dedupe_delay) if dedupe else landing
+def detail_stream(landing: DataFrame, topic: str, dedupe: bool = True) -> DataFrame:
+    """Typed detail rows; no watermark, so late records are kept."""
+    src = record_stream(landing) if dedupe else landing
     return typed(src, topic)
 
 
@@ -63,8 +62,8 @@ def active_users_exact_stream(landing: DataFrame, dedupe: bool = True,
     return W.active_users_exact(typed(landing, "clicks"), watermark=watermark)
 
 
-def alerts_stream(landing: DataFrame, dedupe: bool = True, dedupe_delay: str = "1 hour") -> DataFrame:
-    return fatal_alerts(detail_stream(landing, "errors", dedupe, dedupe_delay))
+def alerts_stream(landing: DataFrame, dedupe: bool = True) -> DataFrame:
+    return fatal_alerts(detail_stream(landing, "errors", dedupe))
 
 
 def error_rate_stream(orders: DataFrame, clicks: DataFrame, errors: DataFrame,
@@ -133,34 +132,44 @@ def start_pipeline(spark: SparkSession, read_source: Callable[[str], DataFrame],
 
 
 def await_pipeline(spark: SparkSession, queries: dict[str, StreamingQuery],
-                   timeout_s: float | None = None) -> None:
-    """Block until every query has ended; if one fails, stop the others and raise.
+                   timeout_s: float | None = None, together: bool = False) -> None:
+    """Block until the queries have ended; if one fails, stop the others and raise.
 
     With an ``availableNow`` trigger each query ends once its input is
-    consumed; with a continuous trigger this returns only on failure.
+    consumed, and all are awaited.  With a continuous trigger set
+    ``together``: the end of any query then ends the job and stops the rest.
     """
     deadline = None if timeout_s is None else time.monotonic() + timeout_s
     pending = dict(queries)
-    while pending:
-        for name, q in list(pending.items()):
-            if not q.isActive:
-                del pending[name]
-                if q.exception() is not None:
-                    for other in pending.values():
-                        other.stop()
-                    raise RuntimeError(f"streaming query for {name} failed: {q.exception()}")
-        if pending:
-            spark.streams.awaitAnyTermination(1)
-            spark.streams.resetTerminated()
-        if deadline is not None and time.monotonic() > deadline:
-            for q in pending.values():
-                q.stop()
-            raise TimeoutError("streaming queries did not finish in time")
-
-
-def ensure_and_start(spark: SparkSession, read_source: Callable[[str], DataFrame], namespace: str,
-                     table_root: str, checkpoint_root: str, trigger: dict | None = None,
-                     dedupe: bool = True) -> tuple[dict[str, str], dict[str, StreamingQuery]]:
-    """Create the namespace and tables first, then start all seven queries."""
-    tables = ensure_tables(spark, namespace, location=table_root)
-    return tables, start_pipeline(spark, read_source, tables, checkpoint_root, trigger, dedupe)
+    try:
+        while pending:
+            for name, q in list(pending.items()):
+                if not q.isActive:
+                    del pending[name]
+                    if q.exception() is not None:
+                        raise RuntimeError(f"streaming query for {name} failed: {q.exception()}")
+                    if together:
+                        return
+            if pending:
+                next(iter(pending.values())).awaitTermination(1)
+            if deadline is not None and time.monotonic() > deadline:
+                raise TimeoutError("streaming queries did not finish in time")
+    finally:
+        for q in pending.values():
+            q.stop()
+
+
+def run_live(spark: SparkSession, read_source: Callable[[str], DataFrame], namespace: str,
+             checkpoint_root: str, table_root: str | None = None, fmt: str = "parquet",
+             properties: dict[str, str] | None = None, trigger: dict | None = None,
+             dedupe: bool = False, on_start: Callable[[dict[str, StreamingQuery]], None] | None = None) -> None:
+    """Create missing tables, start all seven queries and run until one of them ends.
+
+    Tables and checkpoints that exist already are continued.  For a lakehouse
+    pass its ``fmt`` and table ``properties``.
+    """
+    tables = ensure_tables(spark, namespace, location=table_root, fmt=fmt, properties=properties)
+    started = start_pipeline(spark, read_source, tables, checkpoint_root, trigger, dedupe)
+    if on_start:
+        on_start(started)
+    await_pipeline(spark, started, together=True)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shoplens.operators import serving as S
 from shoplens.operators.alerts import fatal_alerts
 from shoplens.operators.decode import decode_events
+from shoplens.operators.quality import malformed_report
 from shoplens.operators.process import process_clicks, process_errors, process_orders
 from shoplens.operators.windows import active_users_exact, error_metrics, order_metrics
 from shoplens.schemas import CLICKS, ERRORS, ORDERS
@@ -151,3 +152,15 @@ def test_lists_format_and_order(spark):
     assert [r.order_id for r in top] == ["ORD-00005", None, "ORD-00003"]
     assert top[0].order_total is None and top[2].order_total == "$2,000.00"
     assert top[0].order_time == "2024-01-01 10:02:10"
+
+
+def test_only_one_strict_json_object_is_decoded(spark):
+    # Made-up payloads: numbers that JSON does not have, single quotes, and text around the object.
+    payloads = ['{"order_id":"a","price":"NaN"}', '{"order_id":"b","price":"Infinity"}', '{"order_id":"c","price":NaN}',
+                "{'order_id':'d'}", '{"order_id":"e"} trailing', '{"order_id":"f"}{"order_id":"g"}', '{"order_id":"h"},{"order_id":"i"}',
+                '{"order_id":"j"}]', ' {"order_id":"k","price":1.5}\n', "[]", "null", "{}"]
+    landing = landing_df(spark, landing_rows(payloads))
+    got = {r.msg_offset: (r.order_id, r.price) for r in decode_events(landing, ORDERS).collect()}
+    assert got == {i: {0: ("a", None), 1: ("b", None), 8: ("k", 1.5)}.get(i, (None, None)) for i in range(len(payloads))}
+    report = malformed_report(landing, ORDERS).first()
+    assert (report.records, report.not_object, report.null_id, report.null_time) == (12, 8, 1, 4)

@@ -47,3 +47,9 @@ def test_lists_are_top_k(spark, sf0001):
 def test_input_is_decoded_once(spark, sf0001):
     plan = plan_text(metrics.order_metrics_all(spark, sf0001))
     assert plan.count("from_json") == 1
+
+
+def test_only_needed_columns_are_shuffled(spark, sf0001):
+    plan = plan_text(metrics.error_metrics_all(spark, sf0001))
+    assert "error_message#" not in "".join(x for x in plan.splitlines() if "Exchange" in x or "HashAggregate" in x)
+    assert plan_text(metrics.active_users_approx_all(spark, sf0001)).count("Exchange") == 1

@@ -6,10 +6,13 @@ import datetime as dt
 import json
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoplens.plans import detail, metrics, replay as model
 from shoplens.schemas import LANDING
+from shoplens.sources.landing import read_landing_stream
+from shoplens.sources.topics import read_text_topic
 from shoplens.streaming import jobs
 from shoplens.streaming import pipeline as P
 from shoplens.streaming import replay as R
@@ -94,39 +97,105 @@ def test_one_batch_stream_equals_batch_closed_windows(spark):
                      detail.orders_processed(spark, folder).collect())
 
 
-def test_replay_with_restart_equals_model_and_uninterrupted(spark):
-    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+def _clicks_and_errors():
+    """Made-up click and error records around the order records, one error late by an hour."""
+    base = dt.datetime(2024, 1, 1, 10, 0, tzinfo=UTC)
+    clicks, errors = [], []
+    for i in range(40):
+        at = base + dt.timedelta(seconds=25 * i)
+        when = at.strftime("%Y-%m-%dT%H:%M:%S")
+        clicks.append((0, i, at, None, json.dumps({"click_id": f"CLK-{i}", "user_id": f"user_{i % 7}", "click_time": when})))
+        if i == 30:
+            when = (at - dt.timedelta(hours=1)).strftime("%Y-%m-%dT%H:%M:%S")
+        errors.append((0, i, at, None, json.dumps({
+            "error_id": f"ERR-{i}", "service_name": "frontend-web", "error_message": "timeout",
+            "severity": "FATAL" if i % 4 == 0 else "WARN", "error_time": when})))
+    return clicks + clicks[:3], errors + errors[4:6]
+
+
+def _write_topics(folder):
+    clicks, errors = _clicks_and_errors()
     write_landing(folder, "order_messages.parquet", _dirty_orders())
-    want = model.order_metrics_replay(spark, folder).collect()
-    stops = []
-    rp = R.BrokerMinuteReplay(spark, folder, "orders")
-    rp.run("orders_revenue_per_minute", f"{rp.root}/table", f"{rp.root}/ck",
-           stop_after="2024-01-01 10:03", on_stop=lambda: stops.append(1))
-    restarted = spark.read.parquet(f"{rp.root}/table").collect()
-    # the stream's own progress: rows and watermark per broker minute
-    computed = {r.batch_start.strftime("%Y%m%d%H%M"): r for r in
-                model.topic_progress(spark, folder, "orders").collect()}
-    assert [p["batch_start"] for p in rp.progress] == sorted(computed)
-    for p in rp.progress:
-        want_wm = computed[p["batch_start"]].watermark
-        got_wm = (None if p["watermark"] is None else
-                  dt.datetime.strptime(p["watermark"], "%Y-%m-%dT%H:%M:%S.%fZ"))
-        assert (p["input_rows"], got_wm) == (computed[p["batch_start"]].input_rows, want_wm)
-    plain = R.replay_table(spark, folder, "orders_revenue_per_minute").collect()
-    assert stops == [1]
-    assert_same_rows(restarted, want)
-    assert_same_rows(plain, want)
-    # the row landed four minutes late and the retry re-landed at 10:07:59 both miss
-    # both of their windows
-    late = model.late_order_records(spark, folder).collect()
-    assert sorted(r.windows_dropped for r in late) == [2, 2]
-
-
-def test_replay_restart_keeps_each_detail_row_once(spark):
+    write_landing(folder, "click_messages.parquet", clicks)
+    write_landing(folder, "error_messages.parquet", errors)
+
+
+def _without_alert_id(df):
+    return df.drop("alert_id").collect()
+
+
+@pytest.mark.parametrize("restarted, whole", [
+    (R.restarted_order_metrics, model.order_metrics_replay),
+    (R.restarted_error_metrics, model.error_metrics_replay),
+    (R.restarted_active_users, model.active_users_replay),
+    (R.restarted_orders, detail.orders_processed),
+    (R.restarted_alerts, metrics.final_fatal_alerts),
+], ids=["orders", "errors", "users", "details", "alerts"])
+def test_a_restarted_replay_writes_what_the_model_computes(spark, restarted, whole):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    write_landing(folder, "order_messages.parquet", _dirty_orders())
-    got = R.stream_restart_ingest_orders(spark, folder, stop_after="2024-01-01 10:03").collect()
-    assert_same_rows(got, detail.orders_processed(spark, folder).collect())
+    _write_topics(folder)
+    got = _without_alert_id(restarted(spark, folder, stop_after="2024-01-01 10:05"))
+    assert len(got) > 0
+    assert_same_rows(got, _without_alert_id(whole(spark, folder)))
+
+
+def test_replay_stops_after_the_given_minute(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _write_topics(folder)
+    seen = []
+    whole = R.replay_table(spark, folder, "orders_processed", "2024-01-01 10:03", on_stop=lambda t: seen.append(t.count()))
+    assert seen == [16] and whole.count() == 33
+    assert_same_rows(R.order_metrics(spark, folder).collect(), model.order_metrics_replay(spark, folder).collect())
+    # the row landed four minutes late and the retry re-landed at 10:07:59 both miss both of their windows
+    assert sorted(r.windows_dropped for r in model.late_order_records(spark, folder).collect()) == [2, 2]
+
+
+def test_records_that_land_hours_late_are_kept_once(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = _dirty_orders()
+    root, name = f"{folder}/run", "shop_late_records"
+    stream = lambda: P.detail_stream(spark.readStream.schema(LANDING).parquet(f"{folder}/in"), "orders")
+    write_landing(f"{folder}/in", "a.parquet", first)
+    append_to_path(stream(), f"{root}/{name}", f"{root}/ck", trigger={"availableNow": True}).awaitTermination()
+    late = [(7, i, r[2] - dt.timedelta(hours=2), None, r[4]) for i, r in enumerate(first[:5])]
+    write_landing(f"{folder}/in", "b.parquet", late + first[:1])
+    append_to_path(stream(), f"{root}/{name}", f"{root}/ck", trigger={"availableNow": True}).awaitTermination()
+    assert spark.read.parquet(f"{root}/{name}").count() == 33 + 5
+
+
+def test_a_second_run_continues_the_tables(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _write_topics(f"{folder}/in")
+    run = lambda: jobs.run_streams(spark, f"{folder}/in", ["errors_processed", "alerts"], "shop_second_run", f"{folder}/run")
+    tables = run()
+    assert spark.read.table(tables["errors_processed"]).count() == 40
+    run()
+    assert spark.read.table(tables["errors_processed"]).count() == 40
+    assert spark.read.table(tables["alerts"]).count() == 10
+
+
+def test_live_job_ends_when_any_query_ends(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _write_topics(f"{folder}/in")
+    started = {}
+
+    def stop_one(queries):
+        started.update(queries)
+        queries["alerts"].stop()
+
+    P.run_live(spark, lambda topic: read_landing_stream(spark, f"{folder}/in", topic), "shop_live", f"{folder}/ck",
+               f"{folder}/tables", trigger={"processingTime": "1 second"}, on_start=stop_one)
+    assert len(started) == 7 and not any(q.isActive for q in started.values())
+
+
+def test_every_text_line_counts(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    base = dt.datetime(2024, 1, 1, 10, 0)
+    with open(f"{folder}/lines.txt", "w") as f:
+        f.writelines(_order(1, base) + "\n" for _ in range(5))
+    append_to_path(P.detail_stream(read_text_topic(spark, f"{folder}/*.txt"), "orders"), f"{folder}/out", f"{folder}/ck",
+                   trigger={"availableNow": True}).awaitTermination()
+    assert spark.read.parquet(f"{folder}/out").count() == 5
 
 
 def test_all_seven_streams_count_like_batch(spark):
@@ -172,11 +241,9 @@ def test_dashboard_pass_over_stored_tables(spark, sf0001):
 
 def test_error_rate_stream_equals_batch(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    write_landing(folder, "order_messages.parquet", _dirty_orders())
-    for name in ("click_messages.parquet", "error_messages.parquet"):
-        write_landing(folder, name, [])
+    _write_topics(folder)
     from shoplens.plans import dashboard
 
     got = jobs.stream_error_rate(spark, folder).collect()
-    assert len(got) > 0
+    assert any(r.error_rate for r in got)
     assert_same_rows(got, dashboard.final_error_rate(spark, folder).collect())
