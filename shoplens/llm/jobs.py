@@ -11,7 +11,7 @@ from shoplens.llm.mixing import mix
 from shoplens.llm.near_duplicates import near_duplicates
 from shoplens.llm.ngram_quality import text_quality
 from shoplens.llm.page_text import page_texts
-from shoplens.llm.pieces import decode_pieces, encode_pieces
+from shoplens.llm.pieces import encode_pieces
 from shoplens.llm.vector_links import similar_vectors
 
 
@@ -63,9 +63,9 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Piece ids of every document and the text they decode to."""
+    """Piece ids of every document, each checked to decode to its text."""
     encoded = encode_pieces(table(spark, folder, "documents").select("doc_id", "text"))
-    return decode_pieces(encoded).select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "decoded")
+    return encoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "exact")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cache
 from itertools import chain
@@ -23,14 +24,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import StringType
 
 MARK = "\u2581"
 #: Stands for a mark that is part of the text itself; it is coded in bytes.
 LITERAL = "\n\u2581"
 WORD = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n")
-#: Words whose encodings a task remembers.
-REMEMBERED = 500_000
+#: Words whose encodings a task remembers, and the characters that it splits into words at a time.
+REMEMBERED, CHARS_AT_ONCE = 400_000, 1_000_000
 
 
 class PieceCodec:
@@ -53,9 +54,10 @@ class PieceCodec:
             else:
                 self.ids[piece], self.rank[piece] = i, model.get_score(i)
                 self.decoded.append(piece.replace(MARK, " ").encode())
+        self.names = {i: piece for piece, i in self.ids.items()}
         self.longest = max(map(len, self.ids))
-        self.follows: dict[tuple[str, str], bool] = {}
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.follows: dict[int, bool] = {}
+        self.known: dict[str, bytes] = {}  # ids as 32-bit numbers
 
     def merged(self, text: str) -> list[str]:
         """Pieces of a short text by merging the best neighbours again and again."""
@@ -70,42 +72,52 @@ class PieceCodec:
                 return parts
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
 
-    def _may_follow(self, before: str, piece: str) -> bool:
-        ok = self.follows.get((before, piece))
-        if ok is None:
-            if len(self.follows) > 2 * REMEMBERED:
-                self.follows.clear()
-            ok = self.follows[before, piece] = self.merged(before + piece) == [before, piece]
+    def _may_follow(self, pair: int) -> bool:
+        """Whether merging leaves two pieces apart; ``pair`` holds the ids of both."""
+        if len(self.follows) > REMEMBERED:
+            self.follows.clear()
+        before, piece = self.names[pair >> 32], self.names[pair & 0xFFFFFFFF]
+        ok = self.follows[pair] = self.merged(before + piece) == [before, piece]
         return ok
 
     def encode_words(self, words: set[str]) -> None:
         """Encode distinct words in sorted order into ``known``."""
-        ids, longest = self.ids, self.longest
-        last, previous = [""], ""  # last[i]: piece that ends the best path over the first i characters
+        find, allowed, longest = self.ids.get, self.follows.get, self.longest
+        # Id (-1: in bytes) and length of the piece that ends the best path over the first i characters.
+        last, lengths, previous = [-1], [0], ""
         for word in sorted(words):
             shared = 0
             for a, b in zip(previous, word):
                 if a != b:
                     break
                 shared += 1
-            del last[shared + 1:]
+            del last[shared + 1:], lengths[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - longest), end):
-                    piece = word[start:end]
-                    if piece in ids and (not start or self._may_follow(last[start], piece)):
+                # Only one piece can end here, so the order of trying does not matter.
+                for start in range(end - 1, max(0, end - longest) - 1, -1):
+                    piece = find(word[start:end])
+                    if piece is None:
+                        continue
+                    before = last[start]
+                    if before < 0:
+                        break
+                    pair = before << 32 | piece
+                    ok = allowed(pair)
+                    if ok or ok is None and self._may_follow(pair):
                         break
                 else:
-                    piece = word[end - 1]
+                    piece, start = -1, end - 1
                 last.append(piece)
+                lengths.append(end - start)
             out, end = [], len(word)
             while end:
-                piece = last[end]
-                if piece in ids:
-                    out.append(ids[piece])
+                if last[end] >= 0:
+                    out.append(last[end])
                 else:
-                    out.extend(self.bytes_at[b] for b in reversed(piece.encode("utf-8", "surrogatepass")))
-                end -= len(piece)
-            self.known[word] = tuple(reversed(out))
+                    out.extend(self.bytes_at[b] for b in reversed(word[end - 1].encode("utf-8", "surrogatepass")))
+                end -= lengths[end]
+            out.reverse()
+            self.known[word] = array("i", out).tobytes()
             previous = word
 
     def words(self, text: str) -> list[str]:
@@ -123,13 +135,22 @@ class PieceCodec:
         return WORD.findall(MARK + text.replace(" ", MARK))
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """Piece ids of each text."""
+        """Piece ids of each text, some texts at a time so that few words are in memory."""
+        out, start, size = [], 0, 0
+        for end, text in enumerate(texts, 1):
+            size += len(text or "")
+            if size >= CHARS_AT_ONCE or end == len(texts):
+                out += self._encode(texts[start:end])
+                start, size = end, 0
+        return out
+
+    def _encode(self, texts: list[str | None]) -> list[np.ndarray]:
         split = [self.words(t or "") for t in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
         self.encode_words(set(chain.from_iterable(split)) - self.known.keys() - {LITERAL})
-        self.known[LITERAL] = tuple(self.bytes_at[b] for b in MARK.encode())
-        return [np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.int32) for words in split]
+        self.known[LITERAL] = array("i", [self.bytes_at[b] for b in MARK.encode()]).tobytes()
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
 
     def decode(self, ids: list[int] | np.ndarray) -> str:
         """Text of piece ids; undoes ``encode`` exactly."""
@@ -146,17 +167,28 @@ def default_model() -> str:
 
 
 def encode_pieces(documents: DataFrame, model_path: str | None = None) -> DataFrame:
-    """Append ``piece_ids`` to every document; null and empty texts get an empty list."""
+    """Append ``piece_ids`` and ``exact`` to every document.
+
+    ``exact`` says whether the ids decode to the very text.  Null and empty
+    texts get an empty list.
+    """
     path = model_path or default_model()
 
-    @F.arrow_udf(ArrayType(IntegerType()))
+    @F.arrow_udf("piece_ids array<int>, exact boolean")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            found = codec(path).encode(texts.to_pylist())
+            found, exact = [], []
+            for start in range(0, len(texts), 100):
+                part = texts[start:start + 100].to_pylist()
+                ids = codec(path).encode(part)
+                found += ids
+                exact += [codec(path).decode(i.tolist()) == (t or "") for i, t in zip(ids, part)]
             ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
-            yield pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *found]))
+            lists = pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *found]))
+            yield pa.StructArray.from_arrays([lists, pa.array(exact, pa.bool_())], ["piece_ids", "exact"])
 
-    return documents.withColumn("piece_ids", encode("text"))
+    coded = documents.drop("piece_ids", "exact").withColumn("_coded", encode("text"))
+    return coded.withColumns({"piece_ids": F.col("_coded.piece_ids"), "exact": F.col("_coded.exact")}).drop("_coded")
 
 
 def decode_pieces(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
