@@ -50,7 +50,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the piece ids of each text."""
-    return encode_pieces(docs)
+    return encode_pieces(docs).drop("exact")
 
 
 STAGES = [
