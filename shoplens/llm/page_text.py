@@ -44,6 +44,8 @@ ENDS = {**dict.fromkeys(BLOCK - {"td", "th", "tr", "html", "body", "head"}, {"p"
         "dd": {"dt", "dd", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "tr": {"tr", "td", "th", "p"}, "body": {"head"}}
 #: Elements that an implied end does not reach beyond.
 SCOPE = {"table", "ul", "ol", "dl", "blockquote", "article", "section", "div", "main", "td", "th", "body"}
+#: Elements that can hold anything, so that neighbours need not be alike.
+SECTIONS = {"div", "section", "article", "table", "center", "fieldset"}
 #: Words in class, id or role that name something else than the article.
 LABELLED = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav|navbar|navigation|menu|breadcrumbs?|sidebar|widgets?|footer|"
@@ -113,11 +115,12 @@ def merge(into: Node, other: Node) -> None:
 
 
 def _collapse(node: Node) -> None:
-    """Make neighbours with the same tag one node."""
+    """Make neighbours with the same tag one node, but keep sections that hold more than text apart."""
     kept: list[Node] = []
     for child in node.children:
         _collapse(child)
-        if kept and kept[-1].tag == child.tag:
+        if kept and kept[-1].tag == child.tag and not (
+                child.tag in SECTIONS and any(c.tag for c in kept[-1].children + child.children)):
             merge(kept[-1], child)
         else:
             kept.append(child)
