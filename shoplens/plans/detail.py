@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplens.operators.attribution import with_last_click
 from shoplens.operators.decode import decode_events
 from shoplens.operators.encode import ENCODERS
 from shoplens.operators.process import PROCESSORS
-from shoplens.operators.quality import malformed_report
+from shoplens.operators.quality import field_report, malformed_report
 from shoplens.schemas import RECORD_KEY, TOPICS
 from shoplens.sources.landing import read_landing, records, typed_records
 
@@ -105,3 +106,17 @@ def encode_click_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_error_messages(spark: SparkSession, folder: str) -> DataFrame:
     return encode_and_publish(spark, folder, "errors")
+
+
+def malformed_field_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Wrong types, keys in another case and off-list values per topic and payload field."""
+    parts = [field_report(read_landing(spark, folder, name), topic) for name, topic in TOPICS.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def orders_with_last_click(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order with its user's last click before it: which pages and devices lead to orders."""
+    key = tuple(RECORD_KEY)
+    orders = processed(spark, folder, "orders", keep=key, columns=("order_id", "user_id", "order_total", "status"))
+    clicks = processed(spark, folder, "clicks", keep=key, columns=("click_id", "user_id", "url", "device_type"))
+    return with_last_click(orders, clicks)

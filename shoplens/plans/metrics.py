@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.timeparse import cut_to_millis
 from shoplens.operators import windows as W
+from shoplens.operators.anomalies import moving_anomalies
 from shoplens.plans.detail import landed, processed
 
 # What the metrics read besides the event time.  Distinct users need no
@@ -88,3 +89,15 @@ def final_fatal_alerts(spark: SparkSession, folder: str) -> DataFrame:
     from shoplens.operators.alerts import fatal_alerts
 
     return fatal_alerts(processed(spark, folder, "errors"))
+
+
+def metric_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Minutes whose orders, or errors of one service, differ from the half hour before by over three deviations."""
+    whole_minute = F.second("window_start") == 0
+    orders = final_order_metrics(spark, folder).where(whole_minute).select(
+        F.lit("orders").alias("metric"), F.lit(None).cast("string").alias("service_name"), "window_start",
+        F.col("orders_count").alias("value"))
+    errors = (final_error_metrics(spark, folder).where(whole_minute).groupBy("service_name", "window_start")
+              .agg(F.sum("error_count").alias("value"))
+              .select(F.lit("errors").alias("metric"), "service_name", "window_start", "value"))
+    return moving_anomalies(orders.union(errors), ["metric", "service_name"])
