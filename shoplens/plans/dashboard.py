@@ -250,11 +250,18 @@ def run_sql(spark: SparkSession, text: str, tables: dict[str, DataFrame],
     """Run caller-given SQL with each table visible under its name.
 
     Values go in as named parameters (``:name`` markers), never spliced into
-    the text.
+    the text.  Temporary views that the caller has under these names come back.
     """
+    own = {t.name: spark.table(t.name) for t in spark.catalog.listTables() if t.isTemporary and t.name in tables}
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
-    return spark.sql(text, args=args or None)
+    try:
+        return spark.sql(text, args=args or None)  # names are resolved here
+    finally:
+        for name in tables:
+            spark.catalog.dropTempView(name)
+        for name, df in own.items():
+            df.createOrReplaceTempView(name)
 
 
 def sql_over_tables(spark: SparkSession, folder: str, text: str = TABLE_SIZES_SQL,

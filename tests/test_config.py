@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.sql import functions as F
+
+from shoplens.plans.dashboard import run_sql
 from shoplens.schemas import TABLES
 from shoplens.session import run_dir
 from shoplens.sources.catalog import ensure_tables, lakehouse_conf, table_ddl
@@ -50,3 +53,13 @@ def test_topic_batches_can_be_capped():
     # made-up broker address for the test
     assert kafka_options("b1:9092", "errors_topic", max_offsets_per_trigger=5000)[
         "maxOffsetsPerTrigger"] == "5000"
+
+
+def test_caller_sql_leaves_temporary_views_alone(spark):
+    spark.range(3).createOrReplaceTempView("alerts")
+    got = run_sql(spark, "SELECT count(*) AS n FROM alerts JOIN other ON id = :id", {
+        "alerts": spark.range(9), "other": spark.range(1).select(F.lit("x").alias("x"))}, {"id": 5})
+    assert got.first().n == 1
+    assert spark.table("alerts").count() == 3
+    assert not spark.catalog.tableExists("other")
+    spark.catalog.dropTempView("alerts")
