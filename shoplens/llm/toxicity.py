@@ -35,11 +35,15 @@ SCORE_TYPE = pa.struct([("score", pa.float64()), ("first_words", pa.list_(pa.int
 
 @dataclass(frozen=True)
 class LabelledSample:
-    """Bounds of the labelled rows that the token model is fitted on."""
+    """Bounds of the labelled rows that the token model is fitted on.
+
+    Hundreds of thousands of tokens are tried, so a token must stand out by
+    ``min_z`` sigmas, which chance gives once in millions.
+    """
 
     per_class: int = 6000
-    min_documents: int = 2
-    min_z: float = 3.0
+    min_documents: int = 3
+    min_z: float = 5.0
     max_tokens: int = 50_000
 
 
