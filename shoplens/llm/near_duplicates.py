@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from shoplens.llm.components import connected_components, union_find
-from shoplens.llm.staging import if_small, stage
+from shoplens.llm.staging import if_small, short_batches, stage
 
 #: 25 bands of 5 values: a pair at a similarity of 0.8 escapes all bands once in
 #: 20,000 cases, one at 0.85 once in two million.
@@ -39,7 +39,7 @@ class WordHashes(dict):
     """64-bit hash of each word, kept while the vocabulary is small."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > 200_000:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value
@@ -151,6 +151,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     texts have no shingles and are linked with nothing; rows with a null id
     get a null component; rows that repeat an id count as one document.
     """
+    short_batches(documents)
     outlines = stage(documents.select("doc_id", _outline(shingle_words)("text").alias("o"))
                      .select("doc_id", "o.*"), "outlines")
     known = outlines.where("doc_id is not null and n_shingles > 0")

@@ -20,13 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.staging import if_small, stage
+from shoplens.llm.staging import if_small, short_batches, stage
 
 ORDER = 4
 #: Grams that each task holds: 12 MB.
 HELD_GRAMS = 1_000_000
 #: Bytes that one pass over texts handles at a time.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 1_000_000
 #: A short text's loss leans to its language's usual one as if it had so many more usual bytes.
 PRIOR_BYTES = 200
 #: The fence lies this many times as far above the median as the upper quantile does.
@@ -57,9 +57,11 @@ def grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return packed[keep[:len(packed)]], sizes
 
 
-def _blocks(rows: list[dict]) -> Iterator[list[dict]]:
+def _blocks(batch: pa.RecordBatch) -> Iterator[list[dict]]:
+    """Rows of a batch in small parts, turned into Python values only when they are needed."""
     block, size = [], 0
-    for row in rows:
+    for at in range(batch.num_rows):
+        row, = batch.slice(at, 1).to_pylist()
         block.append(row)
         size += len(row["text"] or "")
         if size >= BLOCK_BYTES:
@@ -79,12 +81,12 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return np.column_stack([found] + [np.bincount(at, parts[:, k], len(found)).astype(np.int64) for k in (1, 2)])
 
     for batch in batches:
-        for block in _blocks(batch.to_pylist()):
+        for block in _blocks(batch):
             codes, sizes = grams([r["text"] for r in block])
             trusted = np.repeat(np.array([r["trusted"] for r in block], bool), sizes)
             found, at, n = np.unique(codes, return_inverse=True, return_counts=True)
             held.append(np.column_stack([found.astype(np.int64), n, np.bincount(at[trusted], minlength=len(found))]))
-            if len(held) == 16:
+            if len(held) == 32:
                 held = [merged()]
     if held:
         table = merged()
@@ -134,6 +136,7 @@ def text_quality(documents: DataFrame, trusted: DataFrame) -> DataFrame:
     is trusted.  Null is a language of its own; a language without trusted
     documents is held to the fence of all languages.
     """
+    short_batches(documents)
     spark = documents.sparkSession
     ids = stage(trusted.where("doc_id is not null").select("doc_id").distinct(), "trusted").withColumn("trusted", F.lit(True))
     flagged = documents.select("doc_id", "lang", "text").join(if_small(ids), "doc_id", "left").select(
@@ -147,7 +150,7 @@ def text_quality(documents: DataFrame, trusted: DataFrame) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in _blocks(batch.to_pylist()):
+            for block in _blocks(batch):
                 yield _scored(block, *held.value)
 
     scores = stage(flagged.select(F.monotonically_increasing_id().alias("row"), "*").mapInArrow(score, SCORES), "scores")

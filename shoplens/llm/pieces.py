@@ -26,12 +26,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from shoplens.llm.staging import short_batches
+
 MARK = "\u2581"
 #: Stands for a mark that is part of the text itself; it is coded in bytes.
 LITERAL = "\n\u2581"
 WORD = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n")
 #: Words whose encodings a task remembers, and the characters that it splits into words at a time.
-REMEMBERED, CHARS_AT_ONCE = 400_000, 1_000_000
+REMEMBERED, CHARS_AT_ONCE = 300_000, 1_000_000
 
 
 class PieceCodec:
@@ -173,6 +175,7 @@ def encode_pieces(documents: DataFrame, model_path: str | None = None) -> DataFr
     texts get an empty list.
     """
     path = model_path or default_model()
+    short_batches(documents)
 
     @F.arrow_udf("piece_ids array<int>, exact boolean")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -186,6 +189,9 @@ def encode_pieces(documents: DataFrame, model_path: str | None = None) -> DataFr
             ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *found]))
             yield pa.StructArray.from_arrays([lists, pa.array(exact, pa.bool_())], ["piece_ids", "exact"])
+        # The process lives on for other tasks: give back what only this one needed.
+        codec(path).known.clear()
+        pa.default_memory_pool().release_unused()
 
     coded = documents.drop("piece_ids", "exact").withColumn("_coded", encode("text"))
     return coded.withColumns({"piece_ids": F.col("_coded.piece_ids"), "exact": F.col("_coded.exact")}).drop("_coded")

@@ -9,6 +9,8 @@ from shoplens.session import run_dir
 
 #: Most rows of a side of a few numbers that is broadcast: some tens of MB in memory.
 SMALL_ROWS = 300_000
+#: Most rows that Python workers get at a time; texts are long.
+BATCH_ROWS = 1000
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
@@ -28,3 +30,14 @@ def if_small(keys: DataFrame) -> DataFrame:
     A longer one is left to a shuffled join.
     """
     return F.broadcast(keys) if keys.count() <= SMALL_ROWS else keys
+
+
+def short_batches(df: DataFrame) -> None:
+    """Hand rows to Python workers in short batches, to bound their memory.
+
+    The setting stays with the session, because results are computed only when
+    the caller asks for them.  A shorter one is left as it is.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(df.sparkSession.conf.get(name, "10000")) <= BATCH_ROWS:
+        df.sparkSession.conf.set(name, str(BATCH_ROWS))

@@ -25,6 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.staging import short_batches
+
 WORD = re.compile(r"[^\W\d_]+")
 #: Shortest and longest word beginning that stands in for an unseen word.
 STEM_LENGTHS = range(5, 10)
@@ -186,6 +188,7 @@ def fit_token_model(documents: DataFrame, labels: DataFrame,
     class are used, chosen by a hash of their id.  Without toxic rows the
     model knows no token and scores every text alike.
     """
+    short_batches(documents)
     spark = documents.sparkSession
     known = (labels.where("doc_id is not null and toxic is not null")
              .groupBy("doc_id").agg((F.max("toxic") > 0).cast("int").alias("toxic")))
@@ -250,6 +253,7 @@ def score_toxicity(documents: DataFrame, model: TokenModel) -> DataFrame:
     one entry for each scoring passage that chance does not explain.  Null and empty texts have none and
     score as the least suspicious text does.  Only ``text`` is read.
     """
+    short_batches(documents)
     known = documents.sparkSession.sparkContext.broadcast(model)  # max_tokens entries at most
 
     @F.arrow_udf(SCORE_SCHEMA)
