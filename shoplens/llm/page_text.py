@@ -7,7 +7,9 @@ node whose text stays the same from page to page, or is little but links, is
 template, and the others are the slots that hold content.
 
 Elements that say what they are (``nav``, ``footer``, ``class="sidebar"``,
-reader comments and the like) never reach the alignment.
+reader comments and the like) never reach the alignment.  ``article`` and
+``main`` choose no text, as sites also use them for teasers and replies; they
+only tell that a ``header`` in them belongs to a story.
 """
 
 from __future__ import annotations
@@ -130,13 +132,11 @@ def _collapse(node: Node) -> None:
 def parse(html: str) -> tuple[Node, list[tuple[str, int]]]:
     """Tree of a page's blocks, and the text and linked characters of each block.
 
-    What is labelled as something else than the article is left out.  Where
-    the page has a filled ``article`` or ``main`` element, only blocks in it
-    count.
+    What is labelled as something else than the article is left out.
     """
     root = Node("")
     path, dropped = [root], 0  # dropped: depth from which all is left out
-    blocks, inside, parts = [], [], []
+    blocks, parts = [], []
     in_link, linked, main_depth, at = False, 0, 0, 0
 
     def end_block() -> None:
@@ -145,7 +145,6 @@ def parse(html: str) -> tuple[Node, list[tuple[str, int]]]:
         if text and not dropped:
             path[-1].children.append(Node("", marks=[len(blocks)]))
             blocks.append((text, min(linked, len(text))))
-            inside.append(bool(main_depth))
         parts.clear()
         linked = 0
 
@@ -203,20 +202,21 @@ def parse(html: str) -> tuple[Node, list[tuple[str, int]]]:
                 main_depth = len(path)
             names = " ".join("".join(m[1:]) for m in ATTRIBUTE.findall(found["attrs"])) if "=" in found["attrs"] else ""
             aside = tag in ASIDE and not (tag == "header" and main_depth)
-            if not dropped and (aside or names and tag not in ("html", "body", "article", "main") and LABELLED.search(names)):
+            if not dropped and (aside or names and _labelled(tag, names)):
                 dropped = len(path)
     text(rest)
     leave(1)
-    if any(inside):
-        _keep(root, inside)
     return root, blocks
 
 
-def _keep(node: Node, wanted: list[bool]) -> None:
-    """Leave out the text slots of unwanted blocks."""
-    node.children = [c for c in node.children if c.tag or wanted[c.marks[0]]]
-    for child in node.children:
-        _keep(child, wanted)
+def _labelled(tag: str, names: str) -> bool:
+    """Tell whether class, id or role name something else than the article.
+
+    An ``article`` also carries its topics (``tag-social``), so there a name must start with the word.
+    """
+    if tag == "article":
+        return any(map(LABELLED.match, names.split()))
+    return tag not in ("html", "body", "main") and bool(LABELLED.search(names))
 
 
 def _prune(node: Node) -> bool:

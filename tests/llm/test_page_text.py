@@ -17,6 +17,18 @@ def test_template_and_labelled_parts_go(rows):
     assert got == {i: f"News {i}\nFirst part of story {i} & more\nSecond part of {i}" for i in range(12)}
 
 
+def test_story_outside_of_teaser_articles_stays(rows):
+    page = ("<body><div><h1>News {i}</h1><p>Story {i} in a plain section</p></div><article><a href=/{i}>Read {i} next</a></article>"
+            "<article class='comment odd'><p>Reader {i} says</p></article></body>")
+    got = {r.page_id: r.text for r in page_texts(rows([(i, "http://a.example/", page.replace("{i}", str(i)), None) for i in range(9)], PAGES)).collect()}
+    assert got == {i: f"News {i}\nStory {i} in a plain section" for i in range(9)}
+
+
+def test_topics_of_an_article_do_not_drop_it(rows):
+    html = "<body><article class='post tag-social'><header><h1>Title</h1></header><p>Story</p></article></body>"
+    assert page_texts(rows([(1, "http://b.example/", html, None)], PAGES)).first().text == "Title\nStory"
+
+
 def test_copies_of_one_page_keep_their_text(rows):
     html = "<body><article><h1>Title</h1><p>Same words on each page.</p></article></body>"
     got = page_texts(rows([(i, "http://copy.example/", html, None) for i in range(20)], PAGES)).collect()
