@@ -2,9 +2,9 @@
 
 Pages of one host share a template.  Each page becomes a small tree of its
 block elements, in which neighbours with the same tag are one node.  The trees
-of a host are aligned by simple tree matching into one wrapper; a wrapper
-node whose text stays the same from page to page, or is little but links, is
-template, and the others are the slots that hold content.
+of a host are aligned by simple tree matching into one wrapper.  A block that
+stays the same from page to page at its place in the wrapper is template, and
+so is a place that holds little but links; everything else is content.
 
 Elements that say what they are (``nav``, ``footer``, ``class="sidebar"``,
 reader comments and the like) never reach the alignment.  ``article`` and
@@ -23,7 +23,7 @@ from urllib.parse import urlsplit
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.staging import if_small, stage
@@ -55,16 +55,21 @@ LABELLED = re.compile(
     r"newsletter|subscribe|subscription|shar(?:e|ing)|social|related|recommend\w*|pagination|pager|login|signup|search|toolbar|"
     r"contentinfo|complementary)(?=$|[\s_-]|\d)", re.I)
 
-#: A slot is template where this share of at least so many pages has the same text, or where links make up so much of it.
-SAME_SHARE, LEAST_PAGES, LINK_SHARE = 0.9, 5, 0.6
+#: A block is template where this share of the pages with its place has it, and a place where links make up so much of it.
+SAME_SHARE, LINK_SHARE = 0.9, 0.6
+#: Either must be seen on so many pages, or on all pages of a host that has fewer, but at least two.
+LEAST_PAGES = 5
+#: Where less than this share of a host's text changes, its pages are copies and sameness says nothing.
+CHANGING = 0.25
 
 #: Elements nested deeper than this count as part of the one around them.
 DEEPEST = 60
 
-OUTLINE = "host string, tree string, blocks array<string>, slots array<int>, hashes array<long>, chars array<int>, links array<int>"
+OUTLINE = ("host string, tree string, page long, blocks array<string>, slots array<int>, hashes array<long>, "
+           "firsts array<int>, chars array<int>, links array<int>")
 OUTLINE_TYPE = pa.struct([
-    ("host", pa.string()), ("tree", pa.string()), ("blocks", pa.list_(pa.string())), ("slots", pa.list_(pa.int32())),
-    ("hashes", pa.list_(pa.int64())), ("chars", pa.list_(pa.int32())), ("links", pa.list_(pa.int32()))])
+    ("host", pa.string()), ("tree", pa.string()), ("page", pa.int64()), ("blocks", pa.list_(pa.string())),
+    ("slots", pa.list_(pa.int32())), ("hashes", pa.list_(pa.int64())), ("firsts", pa.list_(pa.int32())), ("chars", pa.list_(pa.int32())), ("links", pa.list_(pa.int32()))])
 
 
 class Node:
@@ -226,7 +231,10 @@ def _prune(node: Node) -> bool:
 
 
 def outline(url: str | None, html: str | None) -> dict:
-    """Host, collapsed tree, blocks and figures for each text slot of a page."""
+    """Host, collapsed tree, hash of all text, and blocks of a page with their slots and figures.
+
+    ``firsts`` is 1 where a block stands in its slot for the first time, else 0.
+    """
     root, blocks = parse(html or "")
     _prune(root)
     _collapse(root)
@@ -239,15 +247,20 @@ def outline(url: str | None, html: str | None) -> dict:
 
     tree = describe(root)
     place = sorted((mark, k) for k, node in enumerate(slots) for mark in node.marks)
-    texts = ["\n".join(blocks[m][0] for m in sorted(node.marks)) for node in slots]
+    texts = [blocks[m][0] for m, _ in place]
+    seen: set[tuple[int, str]] = set()
+    firsts = [int((k, t) not in seen and not seen.add((k, t))) for (_, k), t in zip(place, texts)]
     try:
         host = urlsplit(url or "").netloc.lower()
     except ValueError:
         host = ""
-    return {"host": host, "tree": json.dumps(tree, separators=(",", ":")),
-            "blocks": [blocks[m][0] for m, _ in place], "slots": [k for _, k in place],
-            "hashes": [xxhash.xxh64_intdigest(t) - (1 << 63) for t in texts], "chars": [len(t) for t in texts],
-            "links": [sum(blocks[m][1] for m in node.marks) for node in slots]}
+    return {"host": host, "tree": json.dumps(tree, separators=(",", ":")), "page": _hash("\n".join(texts)),
+            "blocks": texts, "slots": [k for _, k in place], "hashes": [_hash(t) for t in texts], "firsts": firsts,
+            "chars": [len(t) for t in texts], "links": [blocks[m][1] for m, _ in place]}
+
+
+def _hash(text: str) -> int:
+    return xxhash.xxh64_intdigest(text) - (1 << 63)
 
 
 def _wrapper_places(trees: Iterator[str]) -> Iterator[tuple[str, list[int]]]:
@@ -312,21 +325,35 @@ def page_texts(pages: DataFrame) -> DataFrame:
     places = stage(trees.repartition("host").sortWithinPartitions("host", F.desc("n"), "tree").select("host", "tree")
                    .mapInArrow(_align_hosts, "host string, tree string, places array<int>"), "places")
 
-    slots = (outlines.select("host", "tree", "hashes", "chars", "links").join(places, ["host", "tree"])
-             .select("host", F.explode(F.arrays_zip("places", "hashes", "chars", "links")).alias("s"))
-             .groupBy("host", "s.places", "s.hashes").agg(
-                 F.count("*").alias("n"), F.sum("s.chars").alias("chars"), F.sum("s.links").alias("links"))
-             .groupBy("host", "places").agg(F.sum("n").alias("pages"), (F.max("n") / F.sum("n")).alias("same"),
-                                            F.sum("chars").alias("chars"), F.sum("links").alias("links")))
-    # Where even the slot with most text repeats, pages are copies and sameness says nothing.
-    varied = slots.groupBy("host").agg((F.max_by("same", "chars") <= 0.5).alias("varied"))
-    template = (slots.join(varied, "host").where(
-        (F.col("pages") >= LEAST_PAGES)
-        & ((F.col("varied") & (F.col("same") >= SAME_SHARE)) | (F.col("links") >= LINK_SHARE * F.col("chars"))))
-        .groupBy("host").agg(F.collect_set("places").alias("template")))  # places of one wrapper
-    content = stage(places.join(template, "host", "left").select(
-        "host", "tree", F.transform("places", lambda p: ~F.coalesce(F.array_contains("template", p), F.lit(False))).alias("content")), "content")
-
-    kept = F.filter(F.arrays_zip("blocks", "slots"), lambda b: F.get("content", b["slots"]))
-    return outlines.join(if_small(content), ["host", "tree"]).select(
+    layouts = places.join(trees, ["host", "tree"])
+    hosts = layouts.groupBy("host").agg(F.sum("n").alias("host_pages"))
+    seen = (layouts.select("host", "n", F.explode("places").alias("place")).groupBy("host", "place").agg(F.sum("n").alias("pages"))
+            .join(hosts, "host").withColumn("enough", F.col("pages") >= F.greatest(F.lit(2), F.least(F.lit(LEAST_PAGES), "host_pages"))))
+    blocks = (outlines.select("host", "tree", "page", F.arrays_zip("slots", "hashes", "firsts", "chars", "links").alias("b"))
+              .join(places, ["host", "tree"]).select("host", "page", "places", F.explode("b").alias("b"))
+              .groupBy("host", F.get("places", F.col("b.slots")).alias("place"), F.col("b.hashes").alias("hash")).agg(
+                  F.sum("b.firsts").alias("n"), (F.min("page") < F.max("page")).alias("differing"),
+                  F.sum("b.chars").alias("chars"), F.sum("b.links").alias("links")))
+    same = (F.col("differing") & (F.col("n") >= SAME_SHARE * F.col("pages"))
+            & (F.col("n") >= F.least(F.lit(LEAST_PAGES), "host_pages")))
+    template = (blocks.join(if_small(seen), ["host", "place"]).groupBy("host", "place").agg(
+        F.collect_set(F.when(same, F.col("hash"))).alias("same"), F.sum(F.when(same, F.col("chars")).otherwise(0)).alias("same_chars"),
+        F.sum("chars").alias("chars"), (F.first("enough") & (F.sum("links") >= LINK_SHARE * F.sum("chars"))).alias("linked"))
+        .groupBy("host").agg(
+            F.collect_list(F.when(F.col("linked") | (F.size("same") > 0), F.struct("place", "linked", "same"))).alias("template"),
+            (F.sum("same_chars") <= (1 - CHANGING) * F.sum("chars")).alias("varied")))
+
+    def rule(place: Column) -> Column:
+        here = F.filter("template", lambda t: t["place"] == place)
+        return F.struct(F.exists(here, lambda t: t["linked"]).alias("linked"),
+                        F.when(F.col("varied"), F.flatten(F.transform(here, lambda t: t["same"]))).alias("same"))
+
+    rules = stage(places.join(template, "host", "left").select("host", "tree", F.transform("places", rule).alias("rules")), "rules")
+
+    def is_content(block: Column) -> Column:
+        found = F.get("rules", block["slots"])
+        return ~found["linked"] & ~F.coalesce(F.array_contains(found["same"], block["hashes"]), F.lit(False))
+
+    kept = F.filter(F.arrays_zip("blocks", "slots", "hashes"), is_content)
+    return outlines.join(if_small(rules), ["host", "tree"]).select(
         "page_id", "url", F.array_join(F.transform(kept, lambda b: b["blocks"]), "\n").alias("text"))

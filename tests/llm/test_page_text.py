@@ -29,6 +29,19 @@ def test_topics_of_an_article_do_not_drop_it(rows):
     assert page_texts(rows([(1, "http://b.example/", html, None)], PAGES)).first().text == "Title\nStory"
 
 
+def test_notice_beside_the_story_goes_from_two_pages_on(rows):
+    page = "<body><h1>News {i}</h1><p>Story {i} begins here<p>All rights are ours<p>Story {i} ends here</body>"
+    data = [(i, f"http://{'few' if i < 2 else 'many'}.example/{i}", page.replace("{i}", str(i)), None) for i in range(12)]
+    got = {r.page_id: r.text for r in page_texts(rows(data, PAGES)).collect()}
+    assert got == {i: f"News {i}\nStory {i} begins here\nStory {i} ends here" for i in range(12)}
+
+
+def test_nearly_equal_pages_keep_their_text(rows):
+    page = "<body><h1>A long title of the one story</h1><p>The same long words stand on each page.</p><p>Views: {i}</p></body>"
+    got = page_texts(rows([(i, "http://near.example/", page.replace("{i}", str(i)), None) for i in range(7)], PAGES)).collect()
+    assert all(r.text.startswith("A long title of the one story\nThe same") for r in got)
+
+
 def test_copies_of_one_page_keep_their_text(rows):
     html = "<body><article><h1>Title</h1><p>Same words on each page.</p></article></body>"
     got = page_texts(rows([(i, "http://copy.example/", html, None) for i in range(20)], PAGES)).collect()
