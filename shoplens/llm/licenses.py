@@ -1,7 +1,8 @@
 """License scan: every text block that contains a license notice, by an exact set join.
 
-Notices and blocks (lines of a text) are sets of words.  A block matches when
-it holds at least ``CONTAINED`` of a notice's words.  The notices' words are
+Notices and blocks are sets of words.  Each line of a text is a block, and so
+are the words around each line end, as notices are often wrapped.  A block
+matches when it holds at least ``CONTAINED`` of a notice's words.  The notices' words are
 ordered by how many documents hold them, rarest first: a match must share one
 of the first few words of a notice (prefix filter), have enough words (length
 filter), and enough notice words left after the first shared one (positional
@@ -76,6 +77,7 @@ class NoticeIndex:
         self.rank = {w: i for i, w in enumerate(sorted(
             {w for _, text in notices for w in cleaned(text).split()}, key=lambda w: (frequency.get(w, 0), w)))}
         self.notices, self.by_word = [], {}
+        self.longest = max(len(cleaned(text).split()) for _, text in notices)
         for label, text in notices:
             words = sorted(set(cleaned(text).split()), key=self.rank.__getitem__)
             need = math.ceil(contained * len(words) - 1e-9)
@@ -100,6 +102,27 @@ class NoticeIndex:
                 if not any(self.notices[k][1] < self.notices[other][1] for other in found)]
 
 
+    def search_lines(self, lines: list[list[bytes]]) -> Iterator[tuple[str, float]]:
+        """What the lines match, alone and wrapped over line ends.
+
+        A wrapped notice reaches no further from a line end inside it than the
+        longest notice has words.  Blank lines, and lines that match alone,
+        are not joined with others.
+        """
+        words: list[bytes] = []
+        ends: list[int] = []
+        for line in [*lines, []]:
+            alone = self.search(line)
+            yield from alone
+            if line and not alone:
+                words += line
+                ends.append(len(words))
+                continue
+            for end in ends[:-1]:
+                yield from self.search(words[max(0, end - self.longest):end + self.longest])
+            words, ends = [], []
+
+
 def phrase_places(words: list[bytes]) -> list[tuple[int, str]]:
     """Start and label of every place where a phrase's words stand consecutively."""
     places = []
@@ -156,9 +179,8 @@ def _scan(text: str | None, index: NoticeIndex) -> dict:
     places = phrase_places(words) if b"license" in clean else []
     matches: dict[str, float] = {}
     if not index.by_word.keys().isdisjoint(words):
-        for line in clean.split(b"\n"):
-            for label, share in index.search(line.split()):
-                matches[label] = max(share, matches.get(label, 0.0))
+        for label, share in index.search_lines([line.split() for line in clean.split(b"\n")]):
+            matches[label] = max(share, matches.get(label, 0.0))
     labels = {label for _, label in places}
     return {"n_words": len(words), "n_phrases": len(places),
             "first_word": min(places)[0] if places else None, "last_word": max(places)[0] if places else None,

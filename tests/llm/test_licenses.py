@@ -30,3 +30,13 @@ def test_phrases_places_and_labels(rows):
     assert got[3, 0].score == 0 and got[3, 0].first_word is None
     assert got[4, 5].phrase_labels == ["gpl"] and got[5, 4].labels == [] and got[5, 50_000].score == 0
     assert scan_licenses(rows([], DOCS)).collect() == []
+
+
+def test_wrapped_notices(rows):
+    data = [(1, "Some tool\n# Licensed under a Creative Commons\n# Attribution 4.0 International License\n# and more", None),
+            (2, "It is licensed\r\nunder\r\nCC BY-NC\r\n4.0 " + "word " * 50, None),
+            (3, "Licensed under CC BY 4.0\nNC 17 is a part number", None),
+            (4, "Licensed under a Creative Commons\n\nAttribution 4.0 International License", None),
+            (5, "Licensed under a Creative Commons\n" + "word " * 50 + "\nAttribution 4.0 International License", None)]
+    got = {r.doc_id: r.license.labels for r in scan_licenses(rows(data, DOCS)).collect()}
+    assert got == {1: ["cc-by"], 2: ["cc-by-nc"], 3: ["cc-by"], 4: [], 5: []}
