@@ -59,10 +59,16 @@ def windows(turns: Iterator[dict], budget: int, history: int) -> Iterator[dict]:
     A window ends before the turn that would pass the budget.  It always
     takes one new turn, so a turn that is longer than the budget stays whole
     in a window of its own.
+
+    Leading system turns that fit the budget together are repeated in every
+    later window, and history only takes what they leave.  One that does not
+    fit beside a window's first new turn is left out of that window alone; one
+    that passes the budget by itself or with those before it is not repeated.
     """
     system: list[dict] = []
     held: list[dict] = []  # repeated turns, then new ones
     repeated, number, before, total = 0, 0, 0, 0
+    leading = 0  # system turns at the start of held
 
     def window() -> dict:
         starts, ends, length = [], [], 0
@@ -79,19 +85,26 @@ def windows(turns: Iterator[dict], budget: int, history: int) -> Iterator[dict]:
         if len(held) > repeated and total + turn["n_tokens"] - before > budget:
             yield window()
             number += 1
-            room = min(history, budget - sum(t["n_tokens"] for t in system) - turn["n_tokens"])
+            free = budget - turn["n_tokens"]
+            kept: list[dict] = []
+            for t in system:
+                if t["n_tokens"] <= free:
+                    kept.append(t)
+                    free -= t["n_tokens"]
+            room = min(history, free)
             recent: list[dict] = []
-            for t in reversed(held[len(system):]):
+            for t in reversed(held[leading:]):
                 room -= t["n_tokens"]
                 if room < 0:
                     break
                 recent.insert(0, t)
-            held = system + recent
+            held, leading = kept + recent, len(kept)
             repeated = len(held)
             before = total - sum(t["n_tokens"] for t in held)
         only_system = only_system and turn["role"] == "system" and number == 0
-        if only_system and sum(t["n_tokens"] for t in system) + turn["n_tokens"] <= budget // 2:
+        if only_system and sum(t["n_tokens"] for t in system) + turn["n_tokens"] <= budget:
             system.append(turn)
+            leading += 1
         held.append(turn)
         total += turn["n_tokens"]
     if held:

@@ -36,6 +36,14 @@ def test_windows_keep_the_system_turn_and_limited_history():
     assert [len(w["loss_starts"]) for w in got] == [1, 1]
 
 
+def test_a_long_system_turn_is_kept_before_history():
+    turns = [turn("system", 60, "rules"), turn("user", 20), turn("assistant", 20), turn("user", 30), turn("assistant", 50), turn("user", 30)]
+    got = list(windows(iter(turns), budget=100, history=40))
+    assert [w["text"].startswith(turns[0]["text"]) for w in got] == [True, True, False, True]
+    assert [w["n_tokens"] for w in got] == [100, 90, 80, 90]
+    assert [t for w in got for t in read_turns(w)] == [("system", "rules")] + [(t["role"], "x") for t in turns[1:]]
+
+
 def test_a_turn_longer_than_the_budget_stays_whole():
     got = list(windows(iter([turn("user", 5), turn("assistant", 500), turn("user", 5)]), budget=100, history=50))
     assert [read_turns(w) for w in got] == [[("user", "x")], [("assistant", "x")], [("user", "x")]]
