@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import toxicity
+from shoplens.llm.exact_copies import exact_copies, one_space, text_hash
 from shoplens.llm.licenses import scan_licenses
 from shoplens.llm.mixing import mix
 from shoplens.llm.near_duplicates import near_duplicates
@@ -78,3 +79,10 @@ def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-copies among all embeddings of one label: cosine of 0.93 or more."""
     groups = similar_vectors(table(spark, folder, "embeddings"))
     return groups.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
+
+
+def document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact copies among all documents but for white space, with the hash of each text."""
+    documents = table(spark, folder, "documents")
+    return exact_copies(documents.select("doc_id", "text", text_hash(one_space("text")).alias("text_sha256"))).select(
+        "doc_id", "keep_id", "group_size", "kept", "text_sha256")

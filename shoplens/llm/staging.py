@@ -41,3 +41,29 @@ def short_batches(df: DataFrame) -> None:
     name = "spark.sql.execution.arrow.maxRecordsPerBatch"
     if not 0 < int(df.sparkSession.conf.get(name, "10000")) <= BATCH_ROWS:
         df.sparkSession.conf.set(name, str(BATCH_ROWS))
+
+
+def numbered(df: DataFrame, by: list[str], number: str, name: str) -> DataFrame:
+    """Number the rows by the order of some columns, in sorted parts that tasks work on side by side.
+
+    Numbers rise with the order but leave gaps between parts; shifted right by
+    33 bits they name the part.  The result is staged.
+    """
+    placed = df.repartitionByRange(*by).sortWithinPartitions(*by)
+    return stage(placed.withColumn(number, F.monotonically_increasing_id()), name)
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """Join staged rows to the one row of their group, however many of them a group holds.
+
+    ``size`` is the column of ``groups`` that counts a group's rows.  Only few
+    groups can hold many rows, so those are broadcast; the shuffled join then
+    meets no large group.
+    """
+    n_groups, n_rows = groups.count(), rows.count()
+    if n_groups <= SMALL_ROWS:
+        return rows.join(F.broadcast(groups), key)
+    large = 1 + n_rows // 100_000  # at most 100,000 groups hold more rows
+    heavy = groups.where(F.col(size) > large)
+    rest = rows.join(F.broadcast(heavy.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(heavy), key).unionByName(rest.join(groups.where(F.col(size) <= large), key))
