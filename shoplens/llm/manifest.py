@@ -103,7 +103,7 @@ def _unfold(rounds: list[DataFrame], tops: DataFrame, given: list[str]) -> DataF
     """Rows of the leaves with their path, for ``tops`` (key, path and the ``given`` columns)."""
     paths = tops.withColumn("block", F.lit(0).cast("long"))
     for blocks in reversed(rounds):
-        nodes = blocks.drop("node").join(if_small(stage(paths, "paths")), ["key", "block"])
+        nodes = blocks.drop("node").join(paths, ["key", "block"])
         for level in reversed(range(LEVELS)):
             nodes = nodes.select("key", "n", "path", *given, F.explode(F.transform("inner", _with_siblings)).alias("s"))
             path = F.when(F.col("n") > 1 << DIGIT * level, F.concat(

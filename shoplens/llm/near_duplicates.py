@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from shoplens.llm.components import connected_components, union_find
-from shoplens.llm.staging import if_small, short_batches, stage
+from shoplens.llm.staging import if_small, short_batches, stage, tidy
 
 #: 25 bands of 5 values: a pair at a similarity of 0.8 escapes all bands once in
 #: 20,000 cases, one at 0.85 once in two million.
@@ -106,6 +106,7 @@ def band_keys(values: np.ndarray) -> np.ndarray:
 
 def _outline(k: int):
     @F.arrow_udf(OUTLINE)
+    @tidy
     def outline(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hashes = WordHashes()
         for texts in batches:
@@ -121,6 +122,7 @@ def _outline(k: int):
 
 def _sets(k: int):
     @F.arrow_udf("binary")
+    @tidy
     def sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hashes = WordHashes()
         for texts in batches:
@@ -213,6 +215,7 @@ def _links_within(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
               .select("bucket", F.least("block", "other").alias("p"), F.greatest("block", "other").alias("q"),
                       "block", "doc_id", "group_id"))
 
+    @tidy
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = (row for batch in batches for row in batch.itertuples(index=False, name=None))
         found: list[tuple[int, int]] = []

@@ -20,13 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.staging import if_small, short_batches, stage
+from shoplens.llm.staging import if_small, short_batches, stage, tidy
 
 ORDER = 4
 #: Grams that each task holds: 12 MB.
 HELD_GRAMS = 1_000_000
 #: Bytes that one pass over texts handles at a time.
 BLOCK_BYTES = 1_000_000
+#: Blocks whose counts are held side by side before they are added up.
+MERGED_BLOCKS = 8
 #: A short text's loss leans to its language's usual one as if it had so many more usual bytes.
 PRIOR_BYTES = 200
 #: The fence lies this many times as far above the median as the upper quantile does.
@@ -71,6 +73,7 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[list[dict]]:
         yield block
 
 
+@tidy
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences of each gram in all texts and in trusted ones."""
     held: list[np.ndarray] = []
@@ -86,7 +89,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             trusted = np.repeat(np.array([r["trusted"] for r in block], bool), sizes)
             found, at, n = np.unique(codes, return_inverse=True, return_counts=True)
             held.append(np.column_stack([found.astype(np.int64), n, np.bincount(at[trusted], minlength=len(found))]))
-            if len(held) == 32:
+            if len(held) == MERGED_BLOCKS:
                 held = [merged()]
     if held:
         table = merged()
@@ -148,6 +151,7 @@ def text_quality(documents: DataFrame, trusted: DataFrame) -> DataFrame:
     top = table.orderBy(F.desc("n"), "gram").limit(HELD_GRAMS).select("gram", "log_p").toArrow().sort_by("gram")
     held = spark.sparkContext.broadcast((top["gram"].to_numpy().astype(np.uint32), top["log_p"].to_numpy()))
 
+    @tidy
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in _blocks(batch):

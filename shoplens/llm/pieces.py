@@ -17,7 +17,6 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
-from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -26,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from shoplens.llm.staging import short_batches
+from shoplens.llm.staging import short_batches, tidy
 
 MARK = "\u2581"
 #: Stands for a mark that is part of the text itself; it is coded in bytes.
@@ -159,11 +158,6 @@ class PieceCodec:
         return b"".join(map(self.decoded.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
-@cache
-def codec(model_path: str) -> PieceCodec:
-    return PieceCodec(model_path)
-
-
 def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -178,20 +172,19 @@ def encode_pieces(documents: DataFrame, model_path: str | None = None) -> DataFr
     short_batches(documents)
 
     @F.arrow_udf("piece_ids array<int>, exact boolean")
+    @tidy
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = PieceCodec(path)
         for texts in batches:
             found, exact = [], []
             for start in range(0, len(texts), 100):
                 part = texts[start:start + 100].to_pylist()
-                ids = codec(path).encode(part)
+                ids = codec.encode(part)
                 found += ids
-                exact += [codec(path).decode(i.tolist()) == (t or "") for i, t in zip(ids, part)]
+                exact += [codec.decode(i.tolist()) == (t or "") for i, t in zip(ids, part)]
             ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *found]))
             yield pa.StructArray.from_arrays([lists, pa.array(exact, pa.bool_())], ["piece_ids", "exact"])
-        # The process lives on for other tasks: give back what only this one needed.
-        codec(path).known.clear()
-        pa.default_memory_pool().release_unused()
 
     coded = documents.drop("piece_ids", "exact").withColumn("_coded", encode("text"))
     return coded.withColumns({"piece_ids": F.col("_coded.piece_ids"), "exact": F.col("_coded.exact")}).drop("_coded")
@@ -202,9 +195,11 @@ def decode_pieces(encoded: DataFrame, model_path: str | None = None) -> DataFram
     path = model_path or default_model()
 
     @F.arrow_udf(StringType())
+    @tidy
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = PieceCodec(path)
         for lists in batches:
             ids, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
-            yield pa.array([codec(path).decode(ids[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())
+            yield pa.array([codec.decode(ids[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())
 
     return encoded.withColumn("decoded", decode("piece_ids"))

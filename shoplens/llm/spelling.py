@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.staging import if_small, numbered, stage
+from shoplens.llm.staging import numbered, stage
 
 LETTERS = "A-Za-zÀ-ÿ"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -136,5 +136,5 @@ def spelling_variants(documents: DataFrame, least_letters: int = 6, least_count:
         *[F.when(F.col("form_n") >= ratio * F.col("n"), F.col(c)).alias(c) for c in ("nearest", "form", "form_n")]), "forms")
     roots = _roots(judged.where("nearest is not null").select("id", F.col("nearest").alias("form")))
     named = roots.join(words.select(F.col("id").alias("root"), F.col("word").alias("root_word")), "root")
-    return judged.join(if_small(stage(named.select("id", "root_word"), "named-roots")), "id", "left").select(
+    return judged.join(named.select("id", "root_word"), "id", "left").select(
         "word", "form", F.coalesce("root_word", "word").alias("root"), "n", "n_near", "form_n")

@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
+from collections.abc import Callable, Iterator
+from functools import wraps
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +49,26 @@ def short_batches(df: DataFrame) -> None:
         df.sparkSession.conf.set(name, str(BATCH_ROWS))
 
 
+def tidy(function: Callable[..., Iterator]) -> Callable[..., Iterator]:
+    """Make a function over a task's batches give its memory back to the system when it ends.
+
+    Python workers live on for other tasks, and what one of them holds back
+    is missing for the rest of the executor.
+    """
+    @wraps(function)
+    def run(batches: Iterator) -> Iterator:
+        try:
+            yield from function(batches)
+        finally:
+            gc.collect()
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+            if trim:
+                trim(0)
+
+    return run
+
+
 def numbered(df: DataFrame, by: list[str], number: str, name: str) -> DataFrame:
     """Number the rows by the order of some columns, in sorted parts that tasks work on side by side.
 

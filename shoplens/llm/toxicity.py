@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.staging import short_batches
+from shoplens.llm.staging import short_batches, tidy
 
 WORD = re.compile(r"[^\W\d_]+")
 #: Shortest and longest word beginning that stands in for an unseen word.
@@ -202,6 +202,7 @@ def fit_token_model(documents: DataFrame, labels: DataFrame,
     # At most 2 * per_class rows of three numbers: always small enough to broadcast.
     labelled = documents.select("doc_id", "text").join(F.broadcast(ids), "doc_id")
 
+    @tidy
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = [Counter() for _ in range(4)]
         for batch in batches:
@@ -226,6 +227,7 @@ def fit_token_model(documents: DataFrame, labels: DataFrame,
     halves = [_token_model(tokens, t1, o1, size[1, 1], size[1, 0], sample),
               _token_model(tokens, t0, o0, size[0, 1], size[0, 0], sample)]
 
+    @tidy
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         scores = [_TokenScores(m) for m in halves]
         for batch in batches:
@@ -257,6 +259,7 @@ def score_toxicity(documents: DataFrame, model: TokenModel) -> DataFrame:
     known = documents.sparkSession.sparkContext.broadcast(model)  # max_tokens entries at most
 
     @F.arrow_udf(SCORE_SCHEMA)
+    @tidy
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scores = _TokenScores(known.value)
         for texts in batches:
