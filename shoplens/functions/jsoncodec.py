@@ -11,6 +11,8 @@ from shoplens.functions.formatting import utc_text
 BYTE_ORDER_MARK = "\ufeff"
 # "NaN" and "Infinity" are no numbers, and single quotes no JSON.
 STRICT_JSON = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+# Key of the element that ends a payload when it is read.
+END_MARK = "payload_length"
 # Zone-less ISO text with six fraction digits, as producers send event times.
 WIRE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -31,14 +33,19 @@ def decode_payload(value: Column | str, schema: T.StructType) -> Column:
 
     A payload that is not exactly one JSON object gives NULL, and a field of
     the wrong JSON type nulls only itself.  Keys match case-sensitively and
-    unknown keys are ignored.  The payload is read as the one element of an
-    array, because the parser overlooks what follows a lone object.
+    unknown keys are ignored.  The parser overlooks what follows a complete
+    value, so the payload is read as the first of two array elements, and the
+    second, which holds the payload's length, must be found behind it.  The
+    struct has that element's field besides those of ``schema``.
     """
     text = payload_text(value)
-    whole = F.when(F.rtrim(text, F.lit(" \t\r\n")).endswith("}"), F.concat(F.lit("["), text, F.lit("]")))
-    parsed = F.array(F.from_json(whole, T.ArrayType(schema), STRICT_JSON))
+    marked = T.StructType([*schema.fields, T.StructField(END_MARK, T.LongType())])
+    whole = F.when(F.rtrim(text, F.lit(" \t\r\n")).endswith("}"), F.concat(
+        F.lit("["), text, F.lit(f',{{"{END_MARK}":'), F.length(text).cast("string"), F.lit("}]")))
+    parsed = F.array(F.from_json(whole, T.ArrayType(marked), STRICT_JSON))
     # Bound to a name by transform, so that the payload is parsed once.
-    return F.get(F.transform(parsed, lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0)))), F.lit(0))
+    return F.get(F.transform(parsed, lambda found: F.when(
+        (F.size(found) == 2) & (F.get(found, F.lit(1))[END_MARK] == F.length(text)), F.get(found, F.lit(0)))), F.lit(0))
 
 
 def wire_time(ts: Column | str) -> Column:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from shoplens.operators import serving as S
 from shoplens.operators.windows import ERROR_WINDOW, ORDER_WINDOW
 from shoplens.plans import metrics as M
-from shoplens.plans.detail import processed
+from shoplens.plans.detail import landed, newest_records, processed
+from shoplens.schemas import TOPICS
 
 
 def kpi_orders(spark: SparkSession, folder: str, as_of=S.DEFAULT_AS_OF) -> DataFrame:
@@ -74,14 +75,14 @@ def recent_alerts(spark: SparkSession, folder: str, as_of=S.DEFAULT_AS_OF) -> Da
 
 
 def latest_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return S.latest_orders(processed(spark, folder, "orders"))
+    return S.latest_orders(newest_records(spark, folder, "orders"))
 
 
 def latest_errors(spark: SparkSession, folder: str) -> DataFrame:
-    return S.latest_errors(processed(spark, folder, "errors"))
+    return S.latest_errors(newest_records(spark, folder, "errors"))
 
 
-def _epoch_seconds(value: str | dt.datetime) -> int:
+def epoch_seconds(value: str | dt.datetime) -> int:
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value.replace("Z", "+00:00"))
     if value.tzinfo is None:
@@ -101,7 +102,7 @@ def tile_history(order_metrics: DataFrame, error_metrics: DataFrame, start: str
     is the suffix sum over k > i.  The suffix sum runs over at most one row
     per grid point, a size fixed by the parameters, not by the data.
     """
-    t0, t1 = _epoch_seconds(start), _epoch_seconds(end)
+    t0, t1 = epoch_seconds(start), epoch_seconds(end)
     if t1 < t0 or step_seconds <= 0:
         raise ValueError("need start <= end and a positive step")
     n = (t1 - t0) // step_seconds + 1
@@ -191,12 +192,12 @@ def error_rate(spark: SparkSession, folder: str, size: str = ERROR_WINDOW[0],
     requests.  fatal_errors counts severity exactly 'FATAL'.  All three
     topics are stacked and aggregated in one pass.
     """
-    o = processed(spark, folder, "orders").select(F.col("order_ts").alias("ts"), F.lit("o").alias("kind"),
-                                                  F.lit(None).cast("string").alias("severity"))
-    c = processed(spark, folder, "clicks").select(F.col("click_ts").alias("ts"), F.lit("c").alias("kind"),
-                                                  F.lit(None).cast("string").alias("severity"))
-    e = processed(spark, folder, "errors").select(F.col("error_ts").alias("ts"), F.lit("e").alias("kind"),
-                                                  "severity")
+    def events_of(topic: str, kind: str, columns: tuple[str, ...] = ()) -> DataFrame:
+        severity = F.col("severity") if columns else F.lit(None).cast("string")
+        return processed(spark, folder, topic, columns=columns).select(
+            F.col(TOPICS[topic].ts_col).alias("ts"), F.lit(kind).alias("kind"), severity.alias("severity"))
+
+    o, c, e = events_of("orders", "o"), events_of("clicks", "c"), events_of("errors", "e", ("severity",))
     events = o.unionByName(c).unionByName(e).where(F.col("ts").isNotNull())
     agg = events.groupBy(F.window("ts", size, slide).alias("w")).agg(
         F.count(F.when(F.col("kind") == "o", 1)).alias("orders"),
@@ -218,8 +219,7 @@ def final_error_rate(spark: SparkSession, folder: str) -> DataFrame:
     (cut to milliseconds) minus the 2 minute delay."""
     from shoplens.functions.timeparse import cut_to_millis
 
-    latest = [processed(spark, folder, t).agg(F.max(c).alias("m"))
-              for t, c in (("orders", "order_ts"), ("clicks", "click_ts"), ("errors", "error_ts"))]
+    latest = [landed(spark, folder, name).agg(F.max(topic.ts_col).alias("m")) for name, topic in TOPICS.items()]
     newest = latest[0].unionByName(latest[1]).unionByName(latest[2]).agg(F.max("m").alias("m"))
     watermark = cut_to_millis(newest.scalar()) - F.expr(f"INTERVAL {ERROR_WINDOW[2]}")
     return error_rate(spark, folder).where(F.col("window_end") <= watermark)

@@ -6,7 +6,8 @@ a DataFrame; nothing is collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from shoplens.operators.attribution import with_last_click
 from shoplens.operators.decode import decode_events
@@ -45,6 +46,25 @@ def processed(spark: SparkSession, folder: str, topic: str, keep: tuple[str, ...
     return typed.select(*keep, *[c for c in typed.columns if c not in carried])
 
 
+def newest_records(spark: SparkSession, folder: str, topic: str, n: int = 10) -> DataFrame:
+    """Typed detail rows that hold the ``n`` newest records of the topic, each once, and few others.
+
+    Minutes are counted first, each with at most as many records as it has
+    (different places in a bitmap), so that repeats are dropped only among the
+    rows from the minute on that makes up ``n``.  With fewer timed records
+    than that, all rows are taken.
+    """
+    t = TOPICS[topic]
+    place = F.bitmap_bit_position(F.pmod(F.xxhash64(*RECORD_KEY), F.lit(32_768)))
+    minutes = landed(spark, folder, topic, tuple(RECORD_KEY)).groupBy(F.date_trunc("minute", t.ts_col).alias("minute")).agg(
+        F.bitmap_count(F.bitmap_construct_agg(place)).alias("found"), F.max(t.ts_col).alias("latest")).where("latest is not null")
+    newest = minutes.orderBy(F.desc("minute")).limit(n)  # n minutes hold n records at least
+    so_far = F.sum("found").over(Window.orderBy(F.desc("minute")))
+    since = newest.select("minute", so_far.alias("so_far")).where(F.col("so_far") >= n).agg(F.max("minute")).scalar()
+    rows = landed(spark, folder, topic, tuple(RECORD_KEY))
+    return typed_records(rows.where(since.isNull() | (F.col(t.ts_col) >= since)), t.ts_col).drop(*RECORD_KEY)
+
+
 def decode_order_messages(spark: SparkSession, folder: str) -> DataFrame:
     return decoded(spark, folder, "orders")
 

@@ -22,6 +22,7 @@ Streaming query, with checkpoints and restarts; the two agree exactly.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.timeparse import ISO_EVENT_TIME, cut_to_millis
 from shoplens.plans.detail import landed, processed
-from shoplens.plans.metrics import ERROR_COLUMNS, ORDER_COLUMNS
+from shoplens.plans.metrics import ERROR_COLUMNS, ORDER_COLUMNS, last_watermark
 from shoplens.schemas import RECORD_KEY, TOPICS
 
 US = 1_000_000
@@ -60,16 +61,20 @@ def broker_minute(ts: str = "msg_ts") -> Column:
     return F.timestamp_micros(us - F.pmod(us, F.lit(60 * US)))
 
 
+def batch_maxima(spark: SparkSession, folder: str, topic: str) -> DataFrame:
+    """Greatest event time of every batch: (batch_start, batch_max).  Repeat landings do not change it."""
+    return (landed(spark, folder, topic, keep=("msg_ts",)).groupBy(broker_minute().alias("batch_start"))
+            .agg(F.max(TOPICS[topic].ts_col).alias("batch_max")))
+
+
 def replay_records(spark: SparkSession, folder: str, topic: str, columns: tuple[str, ...] = ()) -> DataFrame:
     """Records (each once) with their batch minute and the watermark in force.
 
     Columns: record key, msg_ts, batch_start, ``columns``, the event time, and
     watermark (NULL while no earlier batch held an event time).
     """
-    t, spec = TOPICS[topic], SPECS[topic]
-    # A batch's greatest event time is the same with repeat landings in it.
-    per_batch = (landed(spark, folder, topic, keep=("msg_ts",)).groupBy(broker_minute().alias("batch_start"))
-                 .agg(F.max(t.ts_col).alias("batch_max")))
+    spec = SPECS[topic]
+    per_batch = batch_maxima(spark, folder, topic)
     earlier = Window.orderBy("batch_start").rowsBetween(Window.unboundedPreceding, -1)
     watermark = cut_to_millis(F.max("batch_max").over(earlier)) - F.make_dt_interval(secs=F.lit(spec.delay_s))
     typed = processed(spark, folder, topic, keep=(*RECORD_KEY, "msg_ts"), columns=columns)
@@ -92,54 +97,59 @@ def windows_dropped(ts: Column, watermark: Column, spec: ReplaySpec) -> Column:
     return F.when(watermark.isNull(), F.lit(0)).otherwise(F.lit(n) - kept).cast("int")
 
 
-def _replayed_windows(recs: DataFrame, topic: str, keys: tuple[str, ...],
-                      aggs: dict[str, Column]) -> DataFrame:
-    """Aggregate each window over the rows it counted; keep windows the final
-    watermark has closed that counted at least one row.
+def counted_users(condition: Column) -> Column:
+    return F.approx_count_distinct(F.when(condition, F.col("user_id")), 0.05)
 
-    ``aggs`` may refer to the boolean column ``_counted``.
-    """
-    t, spec = TOPICS[topic], SPECS[topic]
-    timed = recs.where(F.col(t.ts_col).isNotNull())
-    expanded = timed.select(
-        F.window(t.ts_col, f"{spec.size_s} seconds", f"{spec.slide_s} seconds").alias("w"),
-        "*")
-    expanded = expanded.withColumn(
-        "_counted", F.col("watermark").isNull() | (F.col("w.end") > F.col("watermark")))
-    grouped = expanded.groupBy("w", *keys).agg(
-        F.count(F.when(F.col("_counted"), F.lit(1))).alias("_n_counted"),
-        F.max(t.ts_col).alias("_max_ts"),
-        *[c.alias(n) for n, c in aggs.items()],
-    )
-    final = (cut_to_millis(F.max("_max_ts").over(Window.partitionBy()))
-             - F.make_dt_interval(secs=F.lit(spec.delay_s)))
-    out = grouped.withColumn("_final", final)
-    out = out.where((F.col("_n_counted") > 0) & (F.col("w.end") <= F.col("_final")))
-    return out.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      *keys, *aggs.keys())
 
+#: Per topic: what its metric groups by besides the window, the columns it reads, and its
+#: measures over the events that meet a condition.
+MEASURES: dict[str, tuple[tuple[str, ...], tuple[str, ...], dict[str, Callable[[Column], Column]]]] = {
+    "orders": ((), ORDER_COLUMNS, {"orders_count": lambda c: F.count(F.when(c, F.col("order_id"))),
+                                   "total_revenue": lambda c: F.sum(F.when(c, F.col("order_total")))}),
+    "clicks": ((), ("user_id",), {"active_users_approx": counted_users}),
+    "errors": (("service_name", "severity"), ERROR_COLUMNS, {"error_count": lambda c: F.count(F.when(c, F.col("error_id")))}),
+}
+
+
+def window_outcomes(spark: SparkSession, folder: str, topic: str) -> DataFrame:
+    """Every window (or error group) that the last watermark closes, as the replay counted it and in full.
 
-def _when_counted(c: str) -> Column:
-    return F.when(F.col("_counted"), F.col(c))
+    Columns: window_start, window_end, the keys, n_counted and n_dropped (the
+    window's events that came in time and too late), and each measure twice:
+    under its own name over all events, with ``stored_`` before it over the
+    counted ones.
+    """
+    t, spec = TOPICS[topic], SPECS[topic]
+    keys, columns, measures = MEASURES[topic]
+    timed = replay_records(spark, folder, topic, columns).where(F.col(t.ts_col).isNotNull())
+    windows = timed.select(F.window(t.ts_col, f"{spec.size_s} seconds", f"{spec.slide_s} seconds").alias("w"), "*").withColumn(
+        "counted", F.col("watermark").isNull() | (F.col("w.end") > F.col("watermark")))
+    counted, every = F.col("counted"), F.lit(True)
+    out = windows.groupBy("w", *keys).agg(
+        F.count_if(counted).alias("n_counted"), F.count_if(~counted).alias("n_dropped"),
+        *[measure(every).alias(name) for name, measure in measures.items()],
+        *[measure(counted).alias(f"stored_{name}") for name, measure in measures.items()])
+    closed = F.col("window_end") <= last_watermark(spark, folder, topic, f"{spec.delay_s} seconds")
+    return out.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "*").drop("w").where(closed)
+
+
+def replayed_metrics(spark: SparkSession, folder: str, topic: str) -> DataFrame:
+    """The metric table that the replay leaves: closed windows with at least one counted event."""
+    keys, _, measures = MEASURES[topic]
+    return window_outcomes(spark, folder, topic).where("n_counted > 0").select(
+        "window_start", "window_end", *keys, *[F.col(f"stored_{name}").alias(name) for name in measures])
 
 
 def order_metrics_replay(spark: SparkSession, folder: str) -> DataFrame:
-    return _replayed_windows(replay_records(spark, folder, "orders", ORDER_COLUMNS), "orders", (), {
-        "orders_count": F.count(_when_counted("order_id")),
-        "total_revenue": F.sum(_when_counted("order_total")),
-    })
+    return replayed_metrics(spark, folder, "orders")
 
 
 def error_metrics_replay(spark: SparkSession, folder: str) -> DataFrame:
-    return _replayed_windows(replay_records(spark, folder, "errors", ERROR_COLUMNS), "errors",
-                             ("service_name", "severity"),
-                             {"error_count": F.count(_when_counted("error_id"))})
+    return replayed_metrics(spark, folder, "errors")
 
 
-def active_users_replay(spark: SparkSession, folder: str, rsd: float = 0.05) -> DataFrame:
-    return _replayed_windows(replay_records(spark, folder, "clicks", ("user_id",)), "clicks", (), {
-        "active_users_approx": F.approx_count_distinct(_when_counted("user_id"), rsd),
-    })
+def active_users_replay(spark: SparkSession, folder: str) -> DataFrame:
+    return replayed_metrics(spark, folder, "clicks")
 
 
 def late_records(spark: SparkSession, folder: str, topic: str) -> DataFrame:

@@ -8,14 +8,16 @@ session's shared folder (``spark.checkpoint.dir``), runs its queries with an
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.schemas import TABLES
+from shoplens.functions.timeparse import parse_event_time
+from shoplens.schemas import LANDING, TABLES, TOPICS
 from shoplens.session import LARGE_STATE, run_dir, session_conf
 from shoplens.sources.catalog import ensure_tables
-from shoplens.sources.landing import read_landing_stream
+from shoplens.sources.landing import read_landing, read_landing_stream
 from shoplens.streaming.pipeline import (active_users_exact_stream, await_pipeline,
                                          error_rate_stream, start_pipeline)
 from shoplens.streaming.sinks import append_to_path
@@ -24,17 +26,22 @@ AVAILABLE_NOW = {"availableNow": True}
 
 
 def run_streams(spark: SparkSession, folder: str, only: list[str] | None = None,
-                namespace: str | None = None, root: str | None = None) -> dict[str, str]:
+                namespace: str | None = None, root: str | None = None,
+                read_source: Callable[[str], DataFrame] | None = None, fmt: str = "parquet",
+                properties: dict[str, str] | None = None) -> dict[str, str]:
     """Run the chosen queries to the end of the landing and return the full table names.
 
     A run that is given the ``namespace`` and ``root`` folder of an earlier
     one continues its tables and checkpoints and adds only new records; by
-    default both are new.
+    default both are new.  ``read_source(topic)`` opens another source than
+    the landing folder; missing tables are created in the format ``fmt`` with
+    ``properties``.
     """
     root = root or run_dir(spark, "streams")
-    tables = ensure_tables(spark, namespace or f"shop_{uuid.uuid4().hex[:10]}", location=f"{root}/tables")
+    tables = ensure_tables(spark, namespace or f"shop_{uuid.uuid4().hex[:10]}", fmt=fmt,
+                           location=f"{root}/tables", properties=properties)
     with session_conf(spark, LARGE_STATE):
-        queries = start_pipeline(spark, lambda topic: read_landing_stream(spark, folder, topic),
+        queries = start_pipeline(spark, read_source or (lambda topic: read_landing_stream(spark, folder, topic)),
                                  tables, f"{root}/checkpoints", trigger=AVAILABLE_NOW, only=only)
     await_pipeline(spark, queries)
     return tables
@@ -102,3 +109,47 @@ def run_all_streams(spark: SparkSession, folder: str) -> DataFrame:
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def _table_sizes(spark: SparkSession, tables: dict[str, str], name: str) -> DataFrame:
+    """Rows of each table, and the events that its windows count (NULL where windows hold none)."""
+    counted = {"orders_revenue_per_minute": "orders_count", "errors_per_minute": "error_count"}
+    out = None
+    for table, full in tables.items():
+        events: Column = F.sum(counted[table]) if table in counted else F.lit(None).cast("long")
+        part = spark.read.table(full).agg(F.count(F.lit(1)).alias(name), events.alias("events")).select(
+            F.lit(table).alias("table_name"), name, "events")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def continue_all_streams(spark: SparkSession, folder: str, split: str = "2026-03-14 11:00:00",
+                         fmt: str = "parquet", properties: dict[str, str] | None = None) -> DataFrame:
+    """Run all seven queries twice on the same tables and checkpoints, and count what each run left.
+
+    The landing arrives in two deliveries.  The first has the records that the
+    broker took in before ``split``, but for each topic's lowest partition,
+    which lands late; the second has all others.  The second run goes on with
+    the windows and watermarks that the first left open: late records join
+    open windows and are dropped from closed ones, and detail tables take all.
+    """
+    root, namespace = run_dir(spark, "continued-streams"), f"shop_{uuid.uuid4().hex[:10]}"
+    before = F.col("msg_ts") < parse_event_time(F.lit(split))
+
+    def deliver(first: bool) -> None:
+        for topic in TOPICS:
+            landing = read_landing(spark, folder, topic)
+            in_first = before & (F.col("msg_partition") > landing.agg(F.min("msg_partition")).scalar())
+            landing.where(in_first if first else ~in_first).write.mode("append").parquet(f"{root}/feed/{topic}")
+
+    def run() -> dict[str, str]:
+        return run_streams(spark, folder, namespace=namespace, root=root, fmt=fmt, properties=properties,
+                           read_source=lambda topic: spark.readStream.schema(LANDING).parquet(f"{root}/feed/{topic}"))
+
+    deliver(first=True)
+    # Counted now, because the second run adds to the same tables.
+    first = spark.createDataFrame(_table_sizes(spark, run(), "rows_first").drop("events").collect(),
+                                  "table_name string, rows_first long")
+    deliver(first=False)
+    return first.join(_table_sizes(spark, run(), "rows_final"), "table_name").select(
+        "table_name", "rows_first", "rows_final", "events")

@@ -45,11 +45,22 @@ def test_lists_are_top_k(spark, sf0001):
 
 
 def test_input_is_decoded_once(spark, sf0001):
-    plan = plan_text(metrics.order_metrics_all(spark, sf0001))
-    assert plan.count("from_json") == 1
+    for job in (metrics.order_metrics_all, metrics.active_users_approx_all, metrics.active_users_exact_all):
+        assert plan_text(job(spark, sf0001)).count("from_json") == 1
+
+
+def test_events_are_not_copied_into_windows(spark, sf0001):
+    for job in (metrics.order_metrics_all, metrics.error_metrics_all, metrics.active_users_approx_all):
+        above, below = plan_text(job(spark, sf0001)).split("Expand")
+        assert "Aggregate" in below and "from_json" not in above
 
 
 def test_only_needed_columns_are_shuffled(spark, sf0001):
     plan = plan_text(metrics.error_metrics_all(spark, sf0001))
     assert "error_message#" not in "".join(x for x in plan.splitlines() if "Exchange" in x or "HashAggregate" in x)
-    assert plan_text(metrics.active_users_approx_all(spark, sf0001)).count("Exchange") == 1
+    rate = plan_text(dashboard.error_rate(spark, sf0001))
+    assert not any(c in x for x in rate.splitlines() if "Exchange" in x for c in ("error_message#", "url#", "product_id#"))
+
+
+def test_error_groups_are_not_gathered_for_the_final_cut(spark, sf0001):
+    assert "Window" not in plan_text(metrics.final_error_metrics(spark, sf0001))
