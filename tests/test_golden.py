@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shoplens.operators import serving as S
 from shoplens.operators.alerts import fatal_alerts
 from shoplens.operators.decode import decode_events
-from shoplens.operators.quality import malformed_report
+from shoplens.operators.quality import field_report, malformed_report
 from shoplens.operators.process import process_clicks, process_errors, process_orders
 from shoplens.operators.windows import active_users_exact, error_metrics, order_metrics
 from shoplens.schemas import CLICKS, ERRORS, ORDERS
@@ -116,7 +116,8 @@ def test_malformed_payloads_decode_without_dropping_rows(spark):
     bad = ["not json", '{"order_id": "ORD-1", "us', "", "null", '[{"order_id": "ORD-2"}]', None,
            '\ufeff{"order_id": "ORD-3", "quantity": 2}',
            '{"order_id": 7, "quantity": "2", "price": "1.5", "Status": "X", "coupon": "Z"}',
-           '{"order_id": "ORD-4", "quantity": 2.5, "price": 3}']
+           '{"order_id": "ORD-4", "quantity": 2.5, "price": 3}',
+           '{"order_id": "a"} ] }', '{"order_id": "a"}}', '{"order_id": "a"},{"order_id": "b"}', '{"order_id": "a"} junk }']
     out = decode_events(landing_df(spark, landing_rows(bad)), ORDERS).orderBy("msg_offset").collect()
     assert len(out) == len(bad)
     for r in out[:6]:
@@ -124,6 +125,15 @@ def test_malformed_payloads_decode_without_dropping_rows(spark):
     assert (out[6].order_id, out[6].quantity) == ("ORD-3", 2)
     assert (out[7].order_id, out[7].quantity, out[7].price, out[7].status) == ("7", None, None, None)
     assert (out[8].quantity, out[8].price) == (None, 3.0)
+    assert all(r.order_id is None for r in out[9:])
+
+
+def test_number_fields_are_judged_by_their_own_text(spark):
+    payloads = ['{"quantity": 2.0}', '{"quantity": 2e0}', '{"quantity": 2}', '{"quantity": -7, "price": 2.0}',
+                '{"order_id": "a", "order_id": 5, "quantity": 1}', '{"quantity": 3} ] }', '{"status": "shipped", "status": "SHIPPED"}']
+    got = {r.field: r for r in field_report(landing_df(spark, landing_rows(payloads)), ORDERS).collect()}
+    assert {f: r.wrong_type for f, r in got.items() if r.wrong_type} == {"quantity": 2, "order_id": 1}
+    assert got["status"].off_list == 0
 
 
 def test_event_time_grammar(spark):
