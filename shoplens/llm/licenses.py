@@ -33,6 +33,9 @@ PHRASES = {
     "general public license": "gpl",
 }
 
+#: A notice's words stand within so many times its number of distinct words.
+STRETCH = 1.5
+
 #: Usual one-line notices and the license each one grants.
 NOTICES = [
     ("mit", "Released under the MIT License"),
@@ -88,6 +91,8 @@ class NoticeIndex:
     def search(self, block: list[bytes]) -> list[tuple[str, float]]:
         """Labels and containment of the notices that the block matches.
 
+        A notice's words must stand near each other, so a long line is not
+        matched by words from all over it.
         A notice whose words all stand in another matching one is left out:
         the longer one names the license more closely.
         """
@@ -97,10 +102,25 @@ class NoticeIndex:
                 _, notice, need = self.notices[k]
                 if k not in found and len(words) >= need and len(notice) - place >= need:
                     found[k] = len(notice & words)
+                    if found[k] >= need and len(block) > len(notice):
+                        found[k] = self._together(block, notice)
         found = {k: n for k, n in found.items() if n >= self.notices[k][2]}
         return [(self.notices[k][0], n / len(self.notices[k][1])) for k, n in found.items()
                 if not any(self.notices[k][1] < self.notices[other][1] for other in found)]
 
+    def _together(self, block: list[bytes], notice: frozenset[bytes]) -> int:
+        """Most distinct words of a notice that a stretch of half again its length holds."""
+        reach = math.ceil(STRETCH * len(notice))
+        places = [(at, word) for at, word in enumerate(block) if word in notice]
+        held: Counter = Counter()
+        most = first = 0
+        for at, word in places:
+            held[word] += 1
+            while places[first][0] <= at - reach:
+                held[places[first][1]] -= 1
+                first += 1
+            most = max(most, sum(n > 0 for n in held.values()))
+        return most
 
     def search_lines(self, lines: list[list[bytes]]) -> Iterator[tuple[str, float]]:
         """What the lines match, alone and wrapped over line ends.

@@ -35,6 +35,8 @@ ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>
 
 #: Elements whose content is never text of the page, skipped up to their end tag.
 RAW = {"script", "style", "title", "textarea", "noscript", "template", "svg", "iframe", "object", "select", "button", "math"}
+#: Of these, the ones that end with their page's markup around them, so that a forgotten end tag hides nothing.
+UNCLOSED = {"svg", "button", "select", "object", "math", "template", "noscript"}
 #: Elements that hold anything but the article.
 ASIDE = {"nav", "footer", "aside", "form", "menu", "dialog", "header"}
 #: Elements that end a block of text.
@@ -55,6 +57,9 @@ LABELLED = re.compile(
     r"newsletter|subscribe|subscription|shar(?:e|ing)|social|related|recommend\w*|pagination|pager|login|signup|search|toolbar|"
     r"contentinfo|complementary)(?=$|[\s_-]|\d)", re.I)
 
+#: Names that tell what an element has, lacks or is about (``has-sidebar``, ``ad-free``, ``tag-social``), not what it is.
+DESCRIBING = re.compile(r"(?:has|no|non|not|with|without|is|tag|category|cat|topic|show|hide|hidden)[_-].*|.*[_-](?:free|less|enabled|disabled|open|closed)", re.I)
+
 #: A block is template where this share of the pages with its place has it, and a place where links make up so much of it.
 SAME_SHARE, LINK_SHARE = 0.9, 0.6
 #: Either must be seen on so many pages, or on all pages of a host that has fewer, but at least two.
@@ -134,15 +139,18 @@ def _collapse(node: Node) -> None:
     node.children = kept
 
 
-def parse(html: str) -> tuple[Node, list[tuple[str, int]]]:
+def parse(html: str, by_name: bool = True) -> tuple[Node, list[tuple[str, int]]]:
     """Tree of a page's blocks, and the text and linked characters of each block.
 
-    What is labelled as something else than the article is left out.
+    What is labelled as something else than the article is left out, by its
+    tag or (``by_name``) by its class, id or role.  Where names leave nothing
+    but links they name the page's frame, and the page is read without them.
     """
     root = Node("")
     path, dropped = [root], 0  # dropped: depth from which all is left out
     blocks, parts = [], []
     in_link, linked, main_depth, at = False, 0, 0, 0
+    named = False  # whether a name dropped anything
 
     def end_block() -> None:
         nonlocal linked
@@ -177,8 +185,11 @@ def parse(html: str) -> tuple[Node, list[tuple[str, int]]]:
         tag = (found["tag"] or "").lower()
         if tag in RAW:
             if not found["close"] and not found["attrs"].endswith("/>"):
-                end = re.compile(f"</{tag}\\b[^>]*>", re.I).search(html, at)
-                at = end.end() if end else size
+                end = re.compile(f"<(/?){tag}\\b[^>]*>" if tag in ("button", "select") else f"<(/){tag}\\b[^>]*>", re.I).search(html, at)
+                if end and end[1]:
+                    at = end.end()
+                elif tag not in UNCLOSED:
+                    at = size
         elif tag == "a":
             in_link = not found["close"]
         elif tag == "br":
@@ -207,10 +218,13 @@ def parse(html: str) -> tuple[Node, list[tuple[str, int]]]:
                 main_depth = len(path)
             names = " ".join("".join(m[1:]) for m in ATTRIBUTE.findall(found["attrs"])) if "=" in found["attrs"] else ""
             aside = tag in ASIDE and not (tag == "header" and main_depth)
-            if not dropped and (aside or names and _labelled(tag, names)):
+            if not dropped and (aside or by_name and names and _labelled(tag, names)):
+                named = named or not aside
                 dropped = len(path)
     text(rest)
     leave(1)
+    if named and all(len(t) <= links for t, links in blocks):
+        return parse(html, by_name=False)
     return root, blocks
 
 
@@ -219,9 +233,10 @@ def _labelled(tag: str, names: str) -> bool:
 
     An ``article`` also carries its topics (``tag-social``), so there a name must start with the word.
     """
-    if tag == "article":
-        return any(map(LABELLED.match, names.split()))
-    return tag not in ("html", "body", "main") and bool(LABELLED.search(names))
+    if tag in ("html", "body", "main"):
+        return False
+    own = [name for name in names.split() if not DESCRIBING.fullmatch(name)]
+    return any(map(LABELLED.match if tag == "article" else LABELLED.search, own))
 
 
 def _prune(node: Node) -> bool:

@@ -48,6 +48,7 @@ class Quantiser:
     books: list[np.ndarray]
     parts: list[np.ndarray]  # columns of each subspace
     least: float
+    directions: float  # in how many directions vectors spread around their centre
 
     @property
     def reach(self) -> float:
@@ -57,12 +58,14 @@ class Quantiser:
     def lists(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The list of each vector, and which lists hold vectors similar to it.
 
-        Two similar vectors differ by ``reach`` at most, in any direction, so
-        their products with a centre differ by a fraction of that which shrinks
-        with the root of the dimension; six such deviations are allowed for.
+        Two similar vectors differ by ``reach`` at most, so their products with
+        two centres cannot shift by more than twice that: no list beyond is
+        worth a look.  Where vectors spread in many directions a difference
+        hardly ever points to a centre, and six deviations of the usual
+        shift, which shrinks with the root of their number, are less.
         """
         near = units @ self.centres.T
-        slack = min(2 * self.reach, 6 * np.sqrt(2 / units.shape[1]) * self.reach)
+        slack = min(2 * self.reach, 6 * np.sqrt(2 / self.directions) * self.reach)
         return near.argmax(1), near >= near.max(1, keepdims=True) - slack
 
     def code(self, units: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -95,7 +98,9 @@ def learn(units: np.ndarray, n_lists: int, least: float) -> Quantiser:
     centres = centres / np.where(size > 0, size, 1)
     parts = [p for p in np.array_split(np.arange(units.shape[1]), SUBSPACES) if len(p)]
     rest = units - centres[(units @ centres.T).argmax(1)]
-    return Quantiser(centres, [_k_means(rest[:, p], CODES) for p in parts], parts, least)
+    spread = rest.T @ rest
+    directions = np.trace(spread) ** 2 / max((spread ** 2).sum(), 1e-300)  # their number, were all equally wide
+    return Quantiser(centres, [_k_means(rest[:, p], CODES) for p in parts], parts, least, max(1.0, float(directions)))
 
 
 def _unit(vectors: list[bytes], width: int) -> np.ndarray:

@@ -1,8 +1,9 @@
 from __future__ import annotations
 
+import math
 import random
 
-from shoplens.llm.licenses import CONTAINED, NOTICES, NoticeIndex, cleaned, scan_licenses
+from shoplens.llm.licenses import CONTAINED, NOTICES, STRETCH, NoticeIndex, cleaned, scan_licenses
 
 DOCS = "doc_id long, text string, license string"
 
@@ -15,7 +16,8 @@ def test_filters_lose_no_match():
         base = cleaned(rng.choice(NOTICES)[1]).split()
         block = [w for w in base if rng.random() > 0.07] + rng.choices(words, k=rng.randrange(6))
         sets = [(label, set(cleaned(t).split())) for label, t in NOTICES]
-        hits = [(label, n) for label, n in sets if len(n & set(block)) >= CONTAINED * len(n) - 1e-9]
+        hits = [(label, n) for label, n in sets if CONTAINED * len(n) - 1e-9 <= max(
+            len(n & set(block[i:i + math.ceil(STRETCH * len(n))])) for i in range(len(block)))]
         want = {label for label, n in hits if not any(n < other for _, other in hits)}
         assert {label for label, _ in index.search(block)} == want
 
@@ -40,3 +42,11 @@ def test_wrapped_notices(rows):
             (5, "Licensed under a Creative Commons\n" + "word " * 50 + "\nAttribution 4.0 International License", None)]
     got = {r.doc_id: r.license.labels for r in scan_licenses(rows(data, DOCS)).collect()}
     assert got == {1: ["cc-by"], 2: ["cc-by-nc"], 3: ["cc-by"], 4: [], 5: []}
+
+
+def test_words_scattered_over_a_long_line_are_no_notice(rows):
+    said = "Our software was released in May. The MIT press wrote under protest that a driving license is no license to speed."
+    data = [(1, said, None), (2, said + " It is released under the MIT license. " + said, None),
+            (3, "word " * 3000 + "licensed under CC BY-SA 4.0, " + "word " * 3000, None)]
+    got = {r.doc_id: r.license.labels for r in scan_licenses(rows(data, DOCS)).collect()}
+    assert got == {1: [], 2: ["mit"], 3: ["cc-by-sa"]}

@@ -48,6 +48,23 @@ def test_copies_of_one_page_keep_their_text(rows):
     assert {r.text for r in got} == {"Title\nSame words on each page."}
 
 
+def test_names_that_describe_an_element_do_not_drop_it(rows):
+    page = ("<body><div id=content class='{c}'><div><h1>News {i}</h1><p>Story {i} of the day</p></div>"
+            "<div class='page sidebar'><p>Aside {i}</p></div></div></body>")
+    names = ["has-sidebar", "no-sidebar", "with-comments", "ad-free", "tag-social", "sidebar"]
+    data = [(10 * k + i, f"http://{c}.example/", page.replace("{i}", str(i)).replace("{c}", c), None)
+            for k, c in enumerate(names) for i in range(6)]
+    got = {r.page_id: r.text for r in page_texts(rows(data, PAGES)).collect()}
+    assert {k: t for k, t in got.items() if k < 50} == {10 * k + i: f"News {i}\nStory {i} of the day" for k in range(5) for i in range(6)}
+    assert all(f"Story {k % 10} of the day" in t for k, t in got.items())
+
+
+def test_forgotten_end_tags_hide_no_text(rows):
+    data = [(i, f"http://open{i}.example/", f"<body><{tag}><p>Story told in full</p><button>Send</button><p>The end</p></body>", None)
+            for i, tag in enumerate(["button", "svg", "select", "noscript"])]
+    assert {r.text for r in page_texts(rows(data, PAGES)).collect()} == {"Story told in full\nThe end"}
+
+
 def test_odd_rows(rows):
     data = [(1, None, None, None), (2, "http://[bad", "", None), (3, "x", "plain < text", None), (4, "x", "<p>cut off <b", None),
             (4, "x", "<p>cut off <b", None), (None, "x", "<div>" * 5000 + "deep", None), (5, "x", "<p>long " + "word " * 100_000, None)]

@@ -1,9 +1,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from shoplens.llm.components import union_find
-from shoplens.llm.vector_links import similar_vectors
+from shoplens.llm.vector_links import learn, similar_vectors
 
 VECTORS = "vec_id long, embedding array<float>, label int, component_id string"
 
@@ -34,3 +35,16 @@ def test_odd_rows(rows):
         (0, 0, 0), (1, 2, 1), (2, 2, 1), (2, 2, 1), (3, 0, 3), (4, 0, 4), (5, 0, 5), (6, 0, 6), (7, 0, 7), (8, 0, 8),
         (9, 0, 9), (10, 0, 10), (11, 2, 1)]
     assert similar_vectors(rows([], VECTORS)).collect() == []
+
+
+@pytest.mark.parametrize("inner", [6, 8, 12, 64])
+def test_lists_to_look_in_hold_every_similar_vector(inner):
+    rng = np.random.default_rng(inner)
+    x = rng.normal(size=(1500, inner))
+    x = np.vstack([x, x + rng.normal(size=x.shape) * 0.38 * np.linalg.norm(x, axis=1, keepdims=True) / np.sqrt(inner)])
+    x = x @ np.linalg.qr(rng.normal(size=(64, inner)))[0].T  # few of 64 dimensions are used
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    own, probed = learn(x, 16, 0.93).lists(x)
+    a, b = np.nonzero(np.triu(x @ x.T >= 0.93, 1))
+    assert len(a) > 500 and len(set(own)) == 16
+    assert probed[a, own[b]].all() and probed[b, own[a]].all()
