@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.formatting import (DATETIME_TEXT, TIME_OF_DAY_TEXT, currency_text,
                                            text_or_na, utc_text)
 from shoplens.functions.timeparse import parse_event_time
+from shoplens.schemas import HOUR
 
 DEFAULT_AS_OF = "2026-03-14 14:00:00"
 KPI_LOOKBACK = "5 minutes"
@@ -49,7 +50,20 @@ def since(df: DataFrame, col: str, as_of=DEFAULT_AS_OF, lookback: str = KPI_LOOK
     is on the bare column, so it reaches a Parquet scan as a pushed filter.
     """
     cut = cutoff_col(as_of, lookback)
-    return df.where(F.col(col) >= cut if inclusive else F.col(col) > cut)
+    # Hours go by a window's end, which is never before its start.
+    return from_hour(df, cut).where(F.col(col) >= cut if inclusive else F.col(col) > cut)
+
+
+def from_hour(df: DataFrame, cutoff: Column) -> DataFrame:
+    """Leave out the hours before the cutoff's in a table stored by hour; other tables stay whole."""
+    return df.where(F.col(HOUR) >= F.date_trunc("hour", cutoff)) if HOUR in df.columns else df
+
+
+def from_newest_hour(df: DataFrame, cutoff: Column) -> DataFrame:
+    """:func:`from_hour`, but with the newest hour in any case, for values that count however old."""
+    if HOUR not in df.columns:
+        return df
+    return df.where(F.col(HOUR) >= F.least(F.date_trunc("hour", cutoff), df.agg(F.max(HOUR)).scalar()))
 
 
 def on_whole_minute(ts: str) -> Column:
@@ -72,8 +86,8 @@ def recent_total(metrics: DataFrame, measure: str, name: str, as_of=DEFAULT_AS_O
     so sliding windows that overlap do not count an event twice.  No
     qualifying window gives ``default``.
     """
-    cond = _recent(cutoff_col(as_of, lookback), whole_minutes_only)
-    return metrics.where(cond).agg(F.coalesce(F.sum(measure), F.lit(default)).alias(name))
+    cut = cutoff_col(as_of, lookback)
+    return from_hour(metrics, cut).where(_recent(cut, whole_minutes_only)).agg(F.coalesce(F.sum(measure), F.lit(default)).alias(name))
 
 
 def recent_orders(order_metrics: DataFrame, as_of=DEFAULT_AS_OF, lookback: str = KPI_LOOKBACK,
@@ -159,16 +173,16 @@ def overview(order_metrics: DataFrame, user_windows: DataFrame, error_metrics: D
     at = as_of_col(as_of)
     cut = cutoff_col(at, lookback)
     recent = _recent(cut, whole_minutes_only)
-    orders = order_metrics.agg(
+    orders = from_newest_hour(order_metrics, cut).agg(
         F.sum(F.when(recent, F.col("orders_count"))).alias("current_orders"),
         F.sum(F.when(recent, F.col("total_revenue"))).alias("current_revenue"),
         F.max("window_end").alias("order_latest_ts"),
     )
-    errors = error_metrics.agg(
+    errors = from_newest_hour(error_metrics, cut).agg(
         F.sum(F.when(recent, F.col("error_count"))).alias("current_errors"),
         F.max("window_end").alias("error_latest_ts"),
     )
-    users = user_windows.agg(F.max_by(users_measure, "window_end").cast("bigint").alias("active_users"))
+    users = from_newest_hour(user_windows, cut).agg(F.max_by(users_measure, "window_end").cast("bigint").alias("active_users"))
     stacked = (orders.unionByName(errors, allowMissingColumns=True)
                .unionByName(users, allowMissingColumns=True))
     return stacked.agg(

@@ -92,3 +92,12 @@ TABLES: dict[str, T.StructType] = {
     "errors_per_minute": ERROR_METRICS,
     "alerts": ALERTS,
 }
+
+# The time that tells which hour a row of a stored table belongs to.
+TIME_COLUMNS = {
+    "orders_processed": "order_ts", "clicks_processed": "click_ts", "errors_processed": "error_ts",
+    "orders_revenue_per_minute": "window_end", "active_users_per_window": "window_end",
+    "errors_per_minute": "window_end", "alerts": "alert_timestamp",
+}
+# Column that tables stored by hour have besides their own: the start of that hour.
+HOUR = "event_hour"
