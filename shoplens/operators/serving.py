@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.formatting import (DATETIME_TEXT, TIME_OF_DAY_TEXT, currency_text,
@@ -140,6 +140,17 @@ def recent_alerts(alerts: DataFrame, as_of=DEFAULT_AS_OF, lookback: str = ALERT_
                       utc_text("alert_timestamp", TIME_OF_DAY_TEXT).alias("alert_time"))
 
 
+def top_products(sales: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` products with the most revenue, to the cent, in each window; ties go by product_id.
+
+    Rows without a product or without revenue have no rank.
+    """
+    order = Window.partitionBy("window_start", "window_end").orderBy(F.round("total_revenue", 2).desc(), "product_id")
+    return (sales.where("product_id is not null and total_revenue is not null").withColumn("rank", F.row_number().over(order))
+            .where(F.col("rank") <= n)
+            .select("window_start", "window_end", "rank", "product_id", "orders_count", "units", "total_revenue"))
+
+
 def latest_orders(orders: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` orders with the newest order_ts (NULL last), total shown as currency text."""
     top = orders.orderBy(

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoplens.operators import visits
 from shoplens.operators.attribution import with_last_click
 from shoplens.operators.decode import decode_events
 from shoplens.operators.encode import ENCODERS
@@ -140,3 +141,10 @@ def orders_with_last_click(spark: SparkSession, folder: str) -> DataFrame:
     orders = processed(spark, folder, "orders", keep=key, columns=("order_id", "user_id", "order_total", "status"))
     clicks = processed(spark, folder, "clicks", keep=key, columns=("click_id", "user_id", "url", "device_type"))
     return with_last_click(orders, clicks)
+
+
+def user_visits(spark: SparkSession, folder: str, gap: str = "30 minutes") -> DataFrame:
+    """Every user's clicks and orders in visits: how long they last, where they start and what they bring."""
+    key = tuple(RECORD_KEY)
+    return visits.user_visits(processed(spark, folder, "clicks", keep=key, columns=("user_id", "url")),
+                              processed(spark, folder, "orders", keep=key, columns=("user_id", "order_total")), gap)

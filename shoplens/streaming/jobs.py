@@ -14,13 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.timeparse import parse_event_time
+from shoplens.operators.serving import top_products
 from shoplens.schemas import LANDING, TABLES, TOPICS
 from shoplens.session import LARGE_STATE, run_dir, session_conf
 from shoplens.sources.catalog import ensure_tables
 from shoplens.sources.landing import read_landing, read_landing_stream
 from shoplens.streaming.pipeline import (active_users_exact_stream, await_pipeline,
-                                         error_rate_stream, start_pipeline)
-from shoplens.streaming.sinks import append_to_path
+                                         error_rate_stream, product_sales_stream, start_pipeline)
+from shoplens.streaming.sinks import append_to_path, write_batch_once
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -100,6 +101,24 @@ def stream_error_rate(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{root}/table")
 
 
+def stream_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten products with the most revenue in every closed 5-minute window.
+
+    All products of a window come in the micro-batch after it closed, so each
+    batch ranks its own windows and adds them to the table once.
+    """
+    root = run_dir(spark, "top-products")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        write_batch_once(top_products(batch), f"{root}/table", batch_id)
+
+    with session_conf(spark, LARGE_STATE):
+        q = (product_sales_stream(read_landing_stream(spark, folder, "orders")).writeStream.foreachBatch(add)
+             .trigger(**AVAILABLE_NOW).option("checkpointLocation", f"{root}/checkpoint").start())
+    await_pipeline(spark, {"top_products": q})
+    return spark.read.parquet(f"{root}/table").drop("batch")
+
+
 def run_all_streams(spark: SparkSession, folder: str) -> DataFrame:
     """Create the tables, run all seven queries at once, and count each table's rows."""
     tables = run_streams(spark, folder)

@@ -96,6 +96,16 @@ def error_rate_stream(orders: DataFrame, clicks: DataFrame, errors: DataFrame,
     return m.withColumn("error_rate", F.when(requests > 0, F.col("errors") / requests))
 
 
+def product_sales_stream(landing: DataFrame, dedupe: bool = True, watermark: str = W.ORDER_WINDOW[2]) -> DataFrame:
+    """Orders, units and revenue per product and closed 5-minute window, every minute.
+
+    A NULL product is a group, too: filtered before, its orders would not move the watermark.
+    """
+    aggs = {**W.order_metric_aggs(), "units": F.sum("quantity")}
+    return W.windowed_agg(typed(landing, "orders", keep_key=True), "order_ts", "5 minutes", "1 minute", aggs, keys=("product_id",),
+                          watermark=watermark, dedupe_on=RECORD_KEY if dedupe else None, carry=("order_id", "order_total", "quantity"))
+
+
 # The seven queries: table name -> (topic read, builder).
 QUERIES: dict[str, tuple[str, Callable[..., DataFrame]]] = {
     "orders_processed": ("orders", lambda s, d: detail_stream(s, "orders", d)),
