@@ -1,14 +1,15 @@
 """Text quality by an interpolated modified Kneser-Ney model of trusted text.
 
-The model predicts each byte of a text from the three before it.  It is
-counted on all trusted documents; the counts of all four-byte grams, their
-contexts and their continuations are tables that joins combine into one
+The model predicts each byte of a text from the five before it.  It is
+counted on four of five trusted documents; the counts of all six-byte grams,
+their contexts and their continuations are tables that joins combine into one
 probability for every gram that occurs anywhere.  Each task then holds the
 most frequent grams, a fixed number of them, and what a document has besides is
 looked up by one more join, so no gram is left out.
 
 A document is rejected when its loss lies beyond a fence made of its
-language's quantiles over trusted documents.
+language's quantiles over the other trusted documents, which are as new to the
+model as the rest.
 """
 
 from __future__ import annotations
@@ -17,18 +18,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.staging import if_small, short_batches, stage, tidy
 
-ORDER = 4
-#: Grams that each task holds: 12 MB.
+#: Bytes of a gram; more than six do not fit beside a row's number.
+ORDER = 6
+#: One trusted document in so many sets the fence instead of being counted.
+FENCE_SHARE = 5
+#: Grams that each task holds: 16 MB.
 HELD_GRAMS = 1_000_000
-#: Bytes that one pass over texts handles at a time.
-BLOCK_BYTES = 1_000_000
+#: Characters that one pass over texts handles at a time.
+BLOCK_CHARS = 500_000
 #: Blocks whose counts are held side by side before they are added up.
 MERGED_BLOCKS = 8
+#: A task hands on its counts when it holds so many grams: 24 MB.
+COUNTED_GRAMS = 1_000_000
 #: A short text's loss leans to its language's usual one as if it had so many more usual bytes.
 PRIOR_BYTES = 200
 #: The fence lies this many times as far above the median as the upper quantile does.
@@ -42,16 +48,17 @@ COUNTS_TYPE = pa.schema([("gram", pa.int64()), ("n", pa.int64()), ("trusted", pa
 
 
 def grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte of the texts with the three before it as one number, and each text's length in bytes.
+    """Every byte of the texts with those before it as one number, and each text's length in bytes.
 
-    Three line ends stand before each text.
+    Line ends stand before each text, so that its first bytes have a context too.
     """
     coded = [b"\n" * (ORDER - 1) + (t or "").encode("utf-8", "surrogatepass") for t in texts]
     sizes = np.array([len(c) - ORDER + 1 for c in coded], np.int64)
-    b = np.frombuffer(b"".join(coded), np.uint8).astype(np.uint32)
-    packed = b[:len(b) - ORDER + 1].copy()
+    b = np.frombuffer(b"".join(coded), np.uint8)
+    packed = b[:len(b) - ORDER + 1].astype(np.int64)
     for i in range(1, ORDER):
-        packed = packed << np.uint32(8) | b[i:len(b) - ORDER + 1 + i]
+        packed <<= 8
+        packed |= b[i:len(b) - ORDER + 1 + i]
     starts = np.cumsum(sizes + ORDER - 1) - sizes - ORDER + 1
     keep = np.ones(len(packed) + ORDER - 1, bool)
     for k in range(ORDER - 1):
@@ -66,7 +73,7 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[list[dict]]:
         row, = batch.slice(at, 1).to_pylist()
         block.append(row)
         size += len(row["text"] or "")
-        if size >= BLOCK_BYTES:
+        if size >= BLOCK_CHARS:
             yield block
             block, size = [], 0
     if block:
@@ -88,13 +95,18 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             codes, sizes = grams([r["text"] for r in block])
             trusted = np.repeat(np.array([r["trusted"] for r in block], bool), sizes)
             found, at, n = np.unique(codes, return_inverse=True, return_counts=True)
-            held.append(np.column_stack([found.astype(np.int64), n, np.bincount(at[trusted], minlength=len(found))]))
+            held.append(np.column_stack([found, n, np.bincount(at[trusted], minlength=len(found))]))
             if len(held) == MERGED_BLOCKS:
                 held = [merged()]
+                if len(held[0]) >= COUNTED_GRAMS:
+                    yield from _count_rows(held.pop())
     if held:
-        table = merged()
-        for start in range(0, len(table), 100_000):
-            yield pa.RecordBatch.from_arrays([pa.array(table[start:start + 100_000, k]) for k in range(3)], schema=COUNTS_TYPE)
+        yield from _count_rows(merged())
+
+
+def _count_rows(table: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for start in range(0, len(table), 100_000):
+        yield pa.RecordBatch.from_arrays([pa.array(table[start:start + 100_000, k]) for k in range(3)], schema=COUNTS_TYPE)
 
 
 def _discounts(counts: DataFrame) -> list[float]:
@@ -137,19 +149,21 @@ def text_quality(documents: DataFrame, trusted: DataFrame) -> DataFrame:
     one row per input row, with perplexities per byte.  Null and empty texts
     have no perplexity and are accepted, as is everything where no document
     is trusted.  Null is a language of its own; a language without trusted
-    documents is held to the fence of all languages.
+    documents for its fence is held to that of all languages.  Where too few
+    documents are trusted to leave any for a fence, the counted ones set it.
     """
     short_batches(documents)
     spark = documents.sparkSession
     ids = stage(trusted.where("doc_id is not null").select("doc_id").distinct(), "trusted").withColumn("trusted", F.lit(True))
     flagged = documents.select("doc_id", "lang", "text").join(if_small(ids), "doc_id", "left").select(
         "doc_id", "lang", "text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
-    counts = stage(flagged.select("text", "trusted").mapInArrow(_count, "gram long, n long, trusted long")
+    sets_fence = F.col("trusted") & (F.pmod(F.xxhash64("doc_id"), F.lit(FENCE_SHARE)) == 0)
+    counts = stage(flagged.select("text", (F.col("trusted") & ~sets_fence).alias("trusted")).mapInArrow(_count, "gram long, n long, trusted long")
                    .groupBy("gram").agg(F.sum("n").alias("n"), F.sum("trusted").alias("trusted")), "grams")
     table = stage(gram_probabilities(counts), "probabilities")
 
     top = table.orderBy(F.desc("n"), "gram").limit(HELD_GRAMS).select("gram", "log_p").toArrow().sort_by("gram")
-    held = spark.sparkContext.broadcast((top["gram"].to_numpy().astype(np.uint32), top["log_p"].to_numpy()))
+    held = spark.sparkContext.broadcast((top["gram"].to_numpy(), top["log_p"].to_numpy()))
 
     @tidy
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,17 +178,21 @@ def text_quality(documents: DataFrame, trusted: DataFrame) -> DataFrame:
     losses = scores.join(rest, "row", "left").select(
         "doc_id", "lang", "trusted", "n_bytes", F.when(F.col("n_bytes") > 0, loss).alias("loss"))
 
-    usual = F.when(F.col("trusted"), F.col("loss"))
-    middle = losses.groupBy("lang").agg(F.percentile_approx(usual, 0.5, 10_000).alias("middle"))
-    overall = F.broadcast(losses.agg(F.percentile_approx(usual, 0.5, 10_000).alias("all_middle")))  # one row
+    def quantile(share: float, value: Column, where: Column = sets_fence) -> Column:
+        return F.percentile_approx(F.when(where, value), share, 10_000)
+
+    middle = losses.groupBy("lang").agg(quantile(0.5, F.col("loss")).alias("middle"))
+    overall = F.broadcast(losses.agg(F.coalesce(  # one row
+        quantile(0.5, F.col("loss")), quantile(0.5, F.col("loss"), F.col("trusted"))).alias("all_middle")))
     leaning = (losses.alias("l").join(middle.alias("m"), F.expr("l.lang <=> m.lang")).crossJoin(overall)
                .select("l.*", F.coalesce("middle", "all_middle").alias("middle"))
                .withColumn("leaning", (F.col("loss") * F.col("n_bytes") + PRIOR_BYTES * F.col("middle"))
                            / (F.col("n_bytes") + PRIOR_BYTES)))
     leaning = stage(leaning, "losses")
-    upper = F.percentile_approx(F.when(F.col("trusted"), F.col("leaning") - F.col("middle")), UPPER, 10_000)
-    fences = leaning.groupBy("lang").agg(upper.alias("upper"))
-    all_fence = F.broadcast(leaning.agg(upper.alias("all_upper")))  # one row
+    above = F.col("leaning") - F.col("middle")
+    fences = leaning.groupBy("lang").agg(quantile(UPPER, above).alias("upper"))
+    all_fence = F.broadcast(leaning.agg(F.coalesce(  # one row
+        quantile(UPPER, above), quantile(UPPER, above, F.col("trusted"))).alias("all_upper")))
     limit = F.col("middle") + REACH * F.greatest(F.coalesce("upper", "all_upper"), F.col("all_upper"))
     return (leaning.alias("l").join(fences.alias("f"), F.expr("l.lang <=> f.lang")).crossJoin(all_fence)
             .select("doc_id", "l.lang", F.exp("loss").alias("perplexity"), F.exp(limit).alias("limit"),
@@ -184,16 +202,16 @@ def text_quality(documents: DataFrame, trusted: DataFrame) -> DataFrame:
 def _scored(block: list[dict], known: np.ndarray, log_p: np.ndarray) -> pa.RecordBatch:
     """Sum up the log probabilities of each text's grams and list the grams that are not held."""
     codes, sizes = grams([r["text"] for r in block])
-    found, at = np.unique(codes, return_inverse=True)
-    place = np.minimum(np.searchsorted(known, found), max(0, len(known) - 1))
-    there = known[place] == found if len(known) else np.zeros(len(found), bool)
-    value = np.where(there, log_p[place], 0.0) if len(known) else np.zeros(len(found))
     owner = np.repeat(np.arange(len(block)), sizes)
-    total = np.bincount(owner, value[at], len(block))
-    absent = ~there[at]
-    pairs, n = np.unique(owner[absent].astype(np.int64) << 32 | codes[absent].astype(np.int64), return_counts=True)
-    ends = np.searchsorted(pairs, np.arange(len(block) + 1, dtype=np.int64) << 32)
-    missing = pairs & 0xFFFFFFFF
+    value, absent = np.zeros(len(codes)), np.ones(len(codes), bool)
+    if len(known):
+        place = np.minimum(np.searchsorted(known, codes), len(known) - 1)
+        absent = known[place] != codes
+        value = np.where(absent, 0.0, log_p[place])
+    total = np.bincount(owner, value, len(block))
+    pairs, n = np.unique(owner[absent] << 8 * ORDER | codes[absent], return_counts=True)  # a block has at most BATCH_ROWS rows
+    ends = np.searchsorted(pairs, np.arange(len(block) + 1) << 8 * ORDER)
+    missing = pairs & (1 << 8 * ORDER) - 1
     rows = [{**{k: r[k] for k in ("row", "doc_id", "lang", "trusted")}, "n_bytes": int(sizes[i]), "log_p": float(total[i]),
              "grams": missing[ends[i]:ends[i + 1]], "counts": n[ends[i]:ends[i + 1]]} for i, r in enumerate(block)]
     return pa.RecordBatch.from_pylist(rows, SCORES_TYPE)
