@@ -13,6 +13,7 @@ from shoplens.plans.dashboard import dashboard_pass
 from shoplens.plans.detail import malformed_message_report, processed
 from shoplens.schemas import HOUR, LANDING, TABLES, TIME_COLUMNS, TOPICS
 from shoplens.session import run_dir
+from shoplens.sources.landing import landing_path
 from shoplens.streaming import hourly, quarantine
 from shoplens.streaming.jobs import run_streams
 from tests.landing import landing_df, landing_rows
@@ -45,6 +46,18 @@ def test_every_record_is_in_one_table(spark, request, data):
         assert rows_of(quarantine.read_cleaned(spark, root, topic.processed_table)) == rows_of(good)
 
 
+def test_a_topic_of_several_files_is_cleaned(spark):
+    # All payloads are made up for the test.
+    folder = run_dir(spark, "test-landing")
+    rows = landing_rows(['{"order_id":"a","order_time":"2024-01-01T10:00:00"}', "no json", "{}"])
+    for topic in TOPICS:
+        landing_df(spark, rows if topic == "orders" else []).repartition(3).write.parquet(landing_path(folder, topic))
+    root = run_dir(spark, "test-cleaned")
+    bad = quarantine.clean_and_quarantine(spark, folder, root).collect()
+    assert {(r.topic, r.msg_offset, r.reason) for r in bad} == {("orders", 1, "not_object"), ("orders", 2, "null_id,null_time")}
+    assert [r.order_id for r in quarantine.read_cleaned(spark, root, "orders_processed").collect()] == ["a"]
+
+
 def test_reasons_and_payloads_in_several_batches(spark):
     # All payloads are made up for the test.
     payloads = ['{"click_id":"a","click_time":"2024-01-01T10:00:00"}', "no json", None,
