@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.plans import detail, metrics, replay as model
-from shoplens.schemas import LANDING
-from shoplens.sources.landing import read_landing_stream
+from shoplens.schemas import LANDING, TOPICS
+from shoplens.sources.landing import landing_path, read_landing, read_landing_stream
 from shoplens.sources.topics import read_text_topic
 from shoplens.streaming import jobs
 from shoplens.streaming import pipeline as P
@@ -247,3 +247,17 @@ def test_error_rate_stream_equals_batch(spark):
     got = jobs.stream_error_rate(spark, folder).collect()
     assert any(r.error_rate for r in got)
     assert_same_rows(got, dashboard.final_error_rate(spark, folder).collect())
+
+
+@pytest.fixture(scope="module")
+def topics_in_folders(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for topic in TOPICS:
+        read_landing(spark, sf0001, topic).repartition(3).write.parquet(landing_path(folder, topic))
+    return folder
+
+
+def test_exact_users_of_a_topic_in_several_files(spark, topics_in_folders):
+    got = jobs.stream_active_users_exact(spark, topics_in_folders).collect()
+    assert len(got) > 100
+    assert_same_rows(got, metrics.final_active_users_exact(spark, topics_in_folders).collect())
