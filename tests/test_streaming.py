@@ -261,3 +261,11 @@ def test_exact_users_of_a_topic_in_several_files(spark, topics_in_folders):
     got = jobs.stream_active_users_exact(spark, topics_in_folders).collect()
     assert len(got) > 100
     assert_same_rows(got, metrics.final_active_users_exact(spark, topics_in_folders).collect())
+
+
+def test_error_rate_of_topics_in_several_files(spark, topics_in_folders):
+    from shoplens.plans import dashboard
+
+    got = jobs.stream_error_rate(spark, topics_in_folders).collect()
+    assert any(r.error_rate for r in got)
+    assert_same_rows(got, dashboard.final_error_rate(spark, topics_in_folders).collect())
