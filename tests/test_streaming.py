@@ -269,3 +269,9 @@ def test_error_rate_of_topics_in_several_files(spark, topics_in_folders):
     got = jobs.stream_error_rate(spark, topics_in_folders).collect()
     assert any(r.error_rate for r in got)
     assert_same_rows(got, dashboard.final_error_rate(spark, topics_in_folders).collect())
+
+
+def test_top_products_of_a_topic_in_several_files(spark, sf0001, topics_in_folders):
+    got = jobs.stream_top_products(spark, topics_in_folders).collect()
+    assert len(got) > 100
+    assert_same_rows(got, jobs.stream_top_products(spark, sf0001).collect())
