@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.plans.replay import MEASURES, replayed_metrics, window_outcomes
+from shoplens.plans.replay import MEASURES, counted_windows, window_outcomes
 from shoplens.schemas import TABLES
 from shoplens.session import run_dir
 from shoplens.sources.catalog import ensure_tables, replace_rows
@@ -21,9 +21,12 @@ METRIC_TABLES = {"orders_revenue_per_minute": "orders", "active_users_per_window
 REPORTED = {"count": ("orders_count", "error_count"), "revenue": ("total_revenue",), "users": ("active_users_approx",)}
 
 
-def damaged_windows(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Closed windows (or error groups) that lost late records, with their stored and full measures."""
-    return window_outcomes(spark, folder, METRIC_TABLES[table]).where("n_dropped > 0")
+def stored_outcomes(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """What became of every closed window (or error group) of the three tables, computed once and kept in files."""
+    root = run_dir(spark, "outcomes")
+    for table, topic in METRIC_TABLES.items():
+        window_outcomes(spark, folder, topic).write.parquet(f"{root}/{table}")
+    return {table: spark.read.parquet(f"{root}/{table}") for table in METRIC_TABLES}
 
 
 def _report(table: str, damaged: DataFrame) -> DataFrame:
@@ -39,11 +42,15 @@ def _report(table: str, damaged: DataFrame) -> DataFrame:
     return damaged.select(columns)
 
 
-def store_replayed_tables(spark: SparkSession, folder: str) -> dict[str, str]:
-    """New tables with the metrics that streams write when records arrive in broker-time order."""
+def store_replayed_tables(spark: SparkSession, folder: str, outcomes: dict[str, DataFrame] | None = None) -> dict[str, str]:
+    """New tables with the metrics that streams write when records arrive in broker-time order.
+
+    ``outcomes`` are those of :func:`stored_outcomes`, if at hand.
+    """
+    outcomes = outcomes or stored_outcomes(spark, folder)
     tables = ensure_tables(spark, f"shop_{uuid.uuid4().hex[:10]}", location=f"{run_dir(spark, 'replayed')}/tables")
     for table, topic in METRIC_TABLES.items():
-        replayed_metrics(spark, folder, topic).select(TABLES[table].names).write.insertInto(tables[table])
+        counted_windows(outcomes[table], topic).select(TABLES[table].names).write.insertInto(tables[table])
     return tables
 
 
@@ -55,12 +62,11 @@ def repair_metric_tables(spark: SparkSession, folder: str, tables: dict[str, str
     rows stay as they are.  Returns a row per repaired row; what it had is
     NULL where the table had no such row.
     """
-    tables = tables or store_replayed_tables(spark, folder)
+    outcomes = stored_outcomes(spark, folder)
+    tables = tables or store_replayed_tables(spark, folder, outcomes)
     report = None
     for table, topic in METRIC_TABLES.items():
-        path = f"{run_dir(spark, 'damaged')}/{table}"
-        damaged_windows(spark, folder, table).write.parquet(path)
-        damaged = spark.read.parquet(path)
+        damaged = outcomes[table].where("n_dropped > 0")
         replace_rows(spark, tables[table], damaged.select(TABLES[table].names), ["window_start", *MEASURES[topic][0]])
         part = _report(table, damaged)
         report = part if report is None else report.unionByName(part)

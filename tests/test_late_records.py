@@ -156,3 +156,10 @@ def test_users_of_any_period(spark, sf0001):
         today = [c for c in clicks if r.as_of.replace(hour=0, minute=0) <= c.click_ts < r.as_of]
         assert close(r.users_today, users(today))
         assert close(r.users_last_hour, users([c for c in clicks if r.as_of - 60 * MINUTE <= c.click_ts < r.as_of]))
+
+
+def test_a_repair_replays_every_topic_once(spark, sf0001, monkeypatch):
+    replayed, compute = [], repair.window_outcomes
+    monkeypatch.setattr(repair, "window_outcomes", lambda s, folder, topic: replayed.append(topic) or compute(s, folder, topic))
+    assert not repair.repair_metric_tables(spark, sf0001).isEmpty()
+    assert sorted(replayed) == ["clicks", "errors", "orders"]
