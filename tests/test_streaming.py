@@ -150,6 +150,12 @@ def test_replay_stops_after_the_given_minute(spark):
     assert sorted(r.windows_dropped for r in model.late_order_records(spark, folder).collect()) == [2, 2]
 
 
+def test_replays_write_checkpoints_without_the_slow_default(spark):
+    name = R.replay_conf(1)["spark.sql.streaming.checkpointFileManagerClass"]
+    assert name.endswith(".FileSystemBasedCheckpointFileManager")
+    assert spark._jvm.org.apache.spark.util.Utils.classIsLoadable(name)
+
+
 def test_records_that_land_hours_late_are_kept_once(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     first = _dirty_orders()
