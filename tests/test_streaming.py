@@ -150,6 +150,19 @@ def test_replay_stops_after_the_given_minute(spark):
     assert sorted(r.windows_dropped for r in model.late_order_records(spark, folder).collect()) == [2, 2]
 
 
+def test_a_busy_topic_gets_more_tasks_a_minute(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _write_topics(folder)
+    monkeypatch.setattr(R, "TASK_RECORDS", 1)
+    minutes, tasks = R.stage_minutes(spark, folder, "orders", f"{folder}/staged")
+    assert len(minutes) == 8 and tasks == 5  # 35 rows landed
+    staged = spark.read.parquet(f"{folder}/staged")
+    files = [r.file for r in staged.select(F.col("_metadata.file_path").alias("file")).distinct().collect()]
+    assert len(files) == 8 * 5 and staged.where("msg_partition is not null").count() == 33
+    assert len({f.rsplit("/", 1)[1].split("-")[1] for f in files}) > 1  # written by several tasks
+    assert_same_rows(R.order_metrics(spark, folder).collect(), model.order_metrics_replay(spark, folder).collect())
+
+
 def test_replays_write_checkpoints_without_the_slow_default(spark):
     name = R.replay_conf(1)["spark.sql.streaming.checkpointFileManagerClass"]
     assert name.endswith(".FileSystemBasedCheckpointFileManager")
