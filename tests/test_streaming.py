@@ -294,3 +294,9 @@ def test_top_products_of_a_topic_in_several_files(spark, sf0001, topics_in_folde
     got = jobs.stream_top_products(spark, topics_in_folders).collect()
     assert len(got) > 100
     assert_same_rows(got, jobs.stream_top_products(spark, sf0001).collect())
+
+
+def test_streams_parse_each_payload_once(spark, sf0001, capsys):
+    for topic, build in (("orders", P.order_metrics_stream), ("errors", P.error_metrics_stream), ("clicks", P.active_users_stream)):
+        build(read_landing_stream(spark, sf0001, topic), False).explain()
+        assert capsys.readouterr().out.count("from_json") == 1
