@@ -300,3 +300,13 @@ def test_streams_parse_each_payload_once(spark, sf0001, capsys):
     for topic, build in (("orders", P.order_metrics_stream), ("errors", P.error_metrics_stream), ("clicks", P.active_users_stream)):
         build(read_landing_stream(spark, sf0001, topic), False).explain()
         assert capsys.readouterr().out.count("from_json") == 1
+
+
+def test_replays_keep_their_settings_while_they_run(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _write_topics(folder)
+    name, seen, wait = "spark.sql.streaming.checkpointFileManagerClass", [], P.await_pipeline
+    before = spark.conf.get(name, None)
+    monkeypatch.setattr(P, "await_pipeline", lambda *args: (seen.append(spark.conf.get(name, None)), wait(*args)))
+    assert R.restarted_active_users(spark, folder, stop_after="2024-01-01 10:05").count() > 0
+    assert seen == [R.replay_conf(1)[name]] * 2 and spark.conf.get(name, None) == before
