@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 import tempfile
 
 import pytest
@@ -296,6 +297,19 @@ def test_top_products_of_a_topic_in_several_files(spark, sf0001, topics_in_folde
     assert_same_rows(got, jobs.stream_top_products(spark, sf0001).collect())
 
 
+@pytest.fixture(scope="module")
+def empty_topics():
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for topic in TOPICS:
+        os.makedirs(landing_path(folder, topic))  # no file has come yet
+    return folder
+
+
+def test_exact_users_of_an_empty_topic(spark, empty_topics):
+    got = jobs.stream_active_users_exact(spark, empty_topics)
+    assert got.columns == ["window_start", "window_end", "active_users"] and got.count() == 0
+
+
 def test_streams_parse_each_payload_once(spark, sf0001, capsys):
     for topic, build in (("orders", P.order_metrics_stream), ("errors", P.error_metrics_stream), ("clicks", P.active_users_stream)):
         build(read_landing_stream(spark, sf0001, topic), False).explain()
