@@ -310,6 +310,11 @@ def test_exact_users_of_an_empty_topic(spark, empty_topics):
     assert got.columns == ["window_start", "window_end", "active_users"] and got.count() == 0
 
 
+def test_error_rate_of_empty_topics(spark, empty_topics):
+    got = jobs.stream_error_rate(spark, empty_topics)
+    assert got.columns[:2] == ["window_start", "window_end"] and "error_rate" in got.columns and got.count() == 0
+
+
 def test_streams_parse_each_payload_once(spark, sf0001, capsys):
     for topic, build in (("orders", P.order_metrics_stream), ("errors", P.error_metrics_stream), ("clicks", P.active_users_stream)):
         build(read_landing_stream(spark, sf0001, topic), False).explain()
