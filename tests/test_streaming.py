@@ -315,6 +315,12 @@ def test_error_rate_of_empty_topics(spark, empty_topics):
     assert got.columns[:2] == ["window_start", "window_end"] and "error_rate" in got.columns and got.count() == 0
 
 
+def test_top_products_of_an_empty_topic(spark, empty_topics):
+    got = jobs.stream_top_products(spark, empty_topics)
+    assert got.columns == ["window_start", "window_end", "rank", "product_id", "orders_count", "units", "total_revenue"]
+    assert got.count() == 0
+
+
 def test_streams_parse_each_payload_once(spark, sf0001, capsys):
     for topic, build in (("orders", P.order_metrics_stream), ("errors", P.error_metrics_stream), ("clicks", P.active_users_stream)):
         build(read_landing_stream(spark, sf0001, topic), False).explain()
