@@ -164,6 +164,11 @@ def test_a_busy_topic_gets_more_tasks_a_minute(spark, monkeypatch):
     assert_same_rows(R.order_metrics(spark, folder).collect(), model.order_metrics_replay(spark, folder).collect())
 
 
+def test_minutes_of_some_ten_thousand_records_use_free_cores(spark):
+    assert R.minute_tasks(spark, {"202401011000": 29_000, "202401011001": 31_000}) == 6
+    assert R.minute_tasks(spark, {"202401011000": 100}) == R.TASKS
+
+
 def test_replays_write_checkpoints_without_the_slow_default(spark):
     name = R.replay_conf(1)["spark.sql.streaming.checkpointFileManagerClass"]
     assert name.endswith(".FileSystemBasedCheckpointFileManager")
