@@ -175,6 +175,10 @@ def test_replays_write_checkpoints_without_the_slow_default(spark):
     assert spark._jvm.org.apache.spark.util.Utils.classIsLoadable(name)
 
 
+def test_replayed_minutes_describe_their_plans_briefly(spark):
+    assert R.replay_conf(1)["spark.sql.ui.explainMode"] == "simple"
+
+
 def test_records_that_land_hours_late_are_kept_once(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     first = _dirty_orders()
